@@ -61,9 +61,17 @@ def current_graph(edges: DataFrame) -> DataFrame:
     return kept.where(F.col("weight") != 0)
 
 
+def utc_instant(moment: dt.datetime) -> Column:
+    """A timestamp literal for ``moment``, read as UTC when it carries no zone."""
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((moment - epoch) // dt.timedelta(microseconds=1)))
+
+
 def known_at(edges: DataFrame, moment: dt.datetime) -> DataFrame:
     """The rows of the log that had arrived before ``moment`` (UTC)."""
-    return edges.where(F.col("ingested_at") < F.lit(moment))
+    return edges.where(F.col("ingested_at") < utc_instant(moment))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -96,3 +104,68 @@ def neighbor_lists(graph: DataFrame) -> DataFrame:
     return graph.groupBy(F.col("src").alias("node")).agg(
         F.sort_array(F.collect_set(unit)).alias("neighbors")
     )
+
+
+def normalized_source(source: Column | str = "source") -> Column:
+    source = F.col(source) if isinstance(source, str) else source
+    return F.lower(F.trim(source))
+
+
+def is_late(ingested: Column | str = "ingested_at", observed: Column | str = "observed_at") -> Column:
+    """Arrived more than 24 hours after it was observed."""
+    ingested = F.col(ingested) if isinstance(ingested, str) else ingested
+    observed = F.col(observed) if isinstance(observed, str) else observed
+    return (F.unix_micros(ingested) - F.unix_micros(observed)) > F.lit(86_400_000_000)
+
+
+RAW_COLUMNS = ("src", "dst", "weight", "observed_at", "ingested_at", "source")
+QUALITY_PROBLEMS = ("all", "null_dst", "null_weight", "nan_weight", "negative_weight", "zero_weight",
+                    "self_loop", "exact_repeat", "reobserved", "late")
+
+
+def quality_report(edges: DataFrame) -> DataFrame:
+    """source (normalized), problem, rows: raw rows per data problem, a row counting under each it has.
+
+    Identical raw rows are first counted together (one grouped aggregate), and
+    the pair-level check runs on those counts, so no step holds a node's rows.
+    """
+    copies = edges.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    pair_rows = copies.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_variants"))
+    with_pairs = copies.join(pair_rows, ["src", "dst"], "left")
+    w = F.col("weight")
+    flags = [
+        ("all", F.lit(True), F.col("copies")),
+        ("null_dst", F.col("dst").isNull(), F.col("copies")),
+        ("null_weight", w.isNull(), F.col("copies")),
+        ("nan_weight", F.isnan(w), F.col("copies")),
+        ("negative_weight", w < 0, F.col("copies")),
+        ("zero_weight", w == 0, F.col("copies")),
+        ("self_loop", F.col("src") == F.col("dst"), F.col("copies")),
+        ("exact_repeat", F.col("copies") > 1, F.col("copies") - 1),
+        ("reobserved", F.col("dst").isNotNull() & (F.col("_variants") > 1), F.col("copies")),
+        ("late", is_late(), F.col("copies")),
+    ]
+    entries = F.array(*[
+        F.struct(F.lit(name).alias("problem"), F.when(F.coalesce(cond, F.lit(False)), n).alias("n"))
+        for name, cond, n in flags
+    ])
+    exploded = with_pairs.select(normalized_source().alias("source"), F.explode(entries).alias("p"))
+    return (
+        exploded.where(F.col("p.n").isNotNull() & (F.col("p.n") > 0))
+        .groupBy("source", F.col("p.problem").alias("problem"))
+        .agg(F.sum("p.n").cast("bigint").alias("rows"))
+    )
+
+
+def late_report(edges: DataFrame) -> DataFrame:
+    """Per UTC day of observed_at: rows, late_rows, max_delay_seconds."""
+    return edges.groupBy(utc_day("observed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(is_late(), 1)).alias("late_rows"),
+        F.max(whole_seconds_between("ingested_at", "observed_at")).alias("max_delay_seconds"),
+    )
+
+
+def graph_nodes(graph: DataFrame) -> DataFrame:
+    """Distinct nodes that appear as src or dst of a graph."""
+    return graph.select(F.col("src").alias("node")).unionByName(graph.select(F.col("dst").alias("node"))).distinct()

@@ -51,3 +51,26 @@ def read_finished(spark, folder: str) -> DataFrame | None:
     if not first:
         return None
     return table.where(F.col("attempt") == first[0][0]).drop("attempt")
+
+
+def merge_day_partitions(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """Merge ``rows`` (with a ``day`` column) into the day-partitioned table at ``path``.
+
+    Only the days present in ``rows`` are rewritten.  Each such day becomes
+    the distinct union of its stored rows and the new ones, so rerunning over
+    the same or a larger input never duplicates or loses a row.  The merged
+    days are first written to a fresh staging folder, because Spark cannot
+    overwrite the files it is reading in the same job.
+    """
+    spark = rows.sparkSession
+    new = rows.dropDuplicates()
+    stored = read_if_written(spark, path)
+    if stored is not None:
+        stored = stored.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
+        touched = new.select("day").distinct()
+        new = new.unionByName(stored.join(touched, "day", "left_semi")).dropDuplicates()
+    staged = write_table(new, f"{name}_staging")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(path))
+    table = spark.read.parquet(path)
+    return table.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns])
