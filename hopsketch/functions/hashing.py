@@ -106,7 +106,8 @@ class SlotHash:
     def element_table(self, elements: DataFrame, dim: int, element: str = "element") -> DataFrame:
         """Distinct elements of ``elements`` with their ``dim`` hash values."""
         distinct = elements.select(F.col(element).alias("_hash_element")).distinct()
-        hs = F.array(*[unit_hash(self.kind, "_hash_element", j, self.seed) for j in range(dim)])
+        hs = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                         lambda j: unit_hash(self.kind, "_hash_element", j, self.seed))
         return distinct.select("_hash_element", hs.alias("_hash_values"))
 
     def attach(self, cells: DataFrame, dim: int, element: str = "element",
@@ -119,5 +120,11 @@ class SlotHash:
         joined = cells.join(table, F.col(element) == F.col("_hash_element"), "inner").drop("_hash_element")
         return joined, [F.col("_hash_values")[j] for j in range(dim)]
 
+    def value_at(self, slot: Column, element: str = "element") -> Column:
+        """h at a slot given as a column, on rows prepared by :meth:`attach`."""
+        if self.inline:
+            return unit_hash(self.kind, element, slot)
+        return F.element_at(F.col("_hash_values"), slot + 1)
+
     def __repr__(self) -> str:
         return f"SlotHash({self.kind!r}, seed={self.seed})"

@@ -62,8 +62,40 @@ def weighted_sketch(cells: DataFrame, dim: int, slot_hash: SlotHash, key: str =
     base = cells.select(F.col(key).alias("_key"), F.col(element).alias("element"),
                         checked_weight(weight).alias("weight")).where(F.col("weight") != 0)
     hashed, hs = slot_hash.attach(base, dim, "element", hash_table)
-    picks = [F.min(F.struct(score(h, F.col("weight")).alias("s"), F.col("element").alias("e")))["e"] for h in hs]
-    return hashed.groupBy("_key").agg(F.array(*picks).alias("sketch")).withColumnRenamed("_key", key)
+    if dim <= WIDE_LIMIT:
+        picks = [F.min(F.struct(score(h, F.col("weight")).alias("s"), F.col("element").alias("e")))["e"] for h in hs]
+        return hashed.groupBy("_key").agg(F.array(*picks).alias("sketch")).withColumnRenamed("_key", key)
+    return _blocked_sketch(hashed, slot_hash, dim).withColumnRenamed("_key", key)
+
+
+# Each slot is one minimum in the generated code of the aggregate.  Up to
+# WIDE_LIMIT slots compile into one aggregate; longer sketches are computed in
+# blocks of SLOT_BLOCK slots, since far larger generated methods exceed the
+# JVM's method size and run interpreted.
+WIDE_LIMIT = 64
+SLOT_BLOCK = 32
+
+
+def _blocked_sketch(hashed: DataFrame, slot_hash: SlotHash, dim: int) -> DataFrame:
+    """Long sketches in blocks of SLOT_BLOCK slots.
+
+    Each cell becomes one row per block carrying that block's scores, built by
+    one array transform over the slot numbers (slots past ``dim`` score
+    +infinity), so the generated code does not grow with the sketch length.
+    Minima are taken per (key, block), and the few block rows of a key are put
+    back in slot order.
+    """
+    n_blocks = -(-dim // SLOT_BLOCK)
+    blk = F.col("blk")
+    slots = F.sequence(blk * SLOT_BLOCK, blk * SLOT_BLOCK + (SLOT_BLOCK - 1))
+    sc = F.transform(slots, lambda j: F.when(j < dim, score(slot_hash.value_at(j, "element"), F.col("weight")))
+                     .otherwise(F.lit(float("inf"))))
+    rows = hashed.withColumn("blk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).select(
+        "_key", "element", "blk", sc.alias("sc"))
+    picks = [F.min(F.struct(F.col("sc")[i].alias("s"), F.col("element").alias("e")))["e"] for i in range(SLOT_BLOCK)]
+    per_block = rows.groupBy("_key", "blk").agg(F.array(*picks).alias("part"))
+    ordered = per_block.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("blk", "part"))).alias("parts"))
+    return ordered.select("_key", F.slice(F.flatten(F.col("parts.part")), 1, dim).alias("sketch"))
 
 
 def sketch_long(sketches: DataFrame, key: str = "node") -> DataFrame:
