@@ -3,7 +3,7 @@
 Both give, for slot ``j`` and element ``i``, a value ``h_j(i)`` in (0, 1]; the
 sampling score of a cell is ``-ln(h_j(i)) / weight``.
 
-``lcg1024``  The original linear hash.  Slot ``j`` uses multiplier
+``lcg1024``  The classic linear hash.  Slot ``j`` uses multiplier
              ``103244 + j`` and increment ``53485543 + j``; the product is
              wrapped to a signed 32-bit value, reduced modulo 1024 keeping the
              dividend's sign, and a zero becomes one.  ``h = t / 1024``.  Values

@@ -19,11 +19,11 @@ from hopsketch.plans import oracle
 from hopsketch.sources import edge_log, sinks
 from hopsketch.sources.tables import read_table
 
-# Settings of the original job: order 3, 16 slots, the linear hash, integer-division propagation.
-PARITY = EmbeddingSettings(order=3, dim=16, decay=0.2, hash_kind=LCG1024, propagation=TRUNCATED)
+# Classic settings: order 3, 16 slots, the linear hash, integer-division (truncated) propagation.
+CLASSIC = EmbeddingSettings(order=3, dim=16, decay=0.2, hash_kind=LCG1024, propagation=TRUNCATED)
 # Settings of the published recursion: order 3, 16 slots, md5 with seed 42, fractional propagation.
 PUBLISHED = EmbeddingSettings(order=3, dim=16, decay=0.2, hash_kind=MD5, seed=42, propagation=FRACTIONAL)
-BASE_LCG = PARITY.at_order(2)
+BASE_LCG = CLASSIC.at_order(2)
 BASE_MD5 = PUBLISHED.at_order(2)
 
 
@@ -117,12 +117,12 @@ def edge_graph_embedding(spark: SparkSession, folder: str) -> DataFrame:
 EDGE_GRAPH_EMBEDDING_SQL = oracle.graph_embedding_sql(3, 16, 0.2, MD5, FRACTIONAL)
 
 
-def node_embedding_parity(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketches at the original job's settings: order 3, linear hash, truncated."""
-    return embed(spark, folder, PARITY)
+def node_embedding_classic(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketches at the classic settings: order 3, linear hash, truncated propagation."""
+    return embed(spark, folder, CLASSIC)
 
 
-NODE_EMBEDDING_PARITY_SQL = oracle.graph_embedding_sql(3, 16, 0.2, LCG1024, TRUNCATED)
+NODE_EMBEDDING_CLASSIC_SQL = oracle.graph_embedding_sql(3, 16, 0.2, LCG1024, TRUNCATED)
 
 PUBLISHED_ORDER4 = EmbeddingSettings(order=4, dim=32, decay=0.2, hash_kind=MD5, seed=42, propagation=FRACTIONAL)
 
@@ -206,7 +206,7 @@ def _order3_vectors(spark: SparkSession, folder: str, settings: EmbeddingSetting
 
 def k_order_adjacency_truncated(spark: SparkSession, folder: str) -> DataFrame:
     """Order-3 vectors of G under truncated propagation (linear hash base sketches)."""
-    return _order3_vectors(spark, folder, PARITY)
+    return _order3_vectors(spark, folder, CLASSIC)
 
 
 def k_order_adjacency_fractional(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,8 +223,8 @@ K_ORDER_ADJACENCY_FRACTIONAL_SQL = (f"WITH {oracle.GRAPH_CTE},\n{oracle.CELLS_CT
 
 
 def embedding_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parity embeddings in the wide text layout: Id, then '0S' .. '15S'."""
-    return layout.embedding_table(node_embedding_parity(spark, folder), 16)
+    """Classic-setting embeddings in the wide text layout: Id, then '0S' .. '15S'."""
+    return layout.embedding_table(node_embedding_classic(spark, folder), 16)
 
 
 def ordered_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
