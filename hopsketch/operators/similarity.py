@@ -132,8 +132,14 @@ def banded_similar_pairs(sketches: DataFrame, dim: int, min_agreement: int,
     left = keyed.select(F.col("sid").alias("sx"), F.col("sketch").alias("kx"), "band", "values")
     right = keyed.select(F.col("sid").alias("sy"), F.col("sketch").alias("ky"), "band", "values")
     cand = left.join(right, ["band", "values"]).where(F.col("sx") < F.col("sy"))
-    scored = (cand.select("sx", "sy", agreement("kx", "ky").alias("agreement"))
-              .where(F.col("agreement") >= keep).dropDuplicates(["sx", "sy"]))
+    # A pair equal on several bands is kept only from its first equal band, so
+    # no shuffle is needed to remove repeats.
+    first_equal = F.least(*[
+        F.when(F.slice("kx", s + 1, n) == F.slice("ky", s + 1, n), F.lit(i)) for i, (s, n) in enumerate(bands)
+    ])
+    scored = (cand.where(first_equal == F.col("band"))
+              .select("sx", "sy", agreement("kx", "ky").alias("agreement"))
+              .where(F.col("agreement") >= keep))
     mx = members.select(F.col("node").alias("na"), F.col("sid").alias("sx"))
     my = members.select(F.col("node").alias("nb"), F.col("sid").alias("sy"))
     across = scored.join(mx, "sx").join(my, "sy").select(

@@ -105,8 +105,16 @@ SELECT node, list(element ORDER BY slot) AS sketch FROM s2 GROUP BY node"""
 
 
 def embed(spark: SparkSession, folder: str, settings: EmbeddingSettings) -> DataFrame:
-    """Sketches of G at ``settings``."""
-    return node_embedding(cells(spark, folder), settings)
+    """Sketches of G at ``settings``.
+
+    From order 3 on, G's cells feed the base sketch, every round's vectors and
+    the propagation edges; they are written once, so the edge log is cleaned
+    once rather than once per use.
+    """
+    adj = cells(spark, folder)
+    if settings.order >= 3:
+        adj = sinks.write_table(adj, "graph_cells")
+    return node_embedding(adj, settings)
 
 
 def edge_graph_embedding(spark: SparkSession, folder: str) -> DataFrame:
