@@ -359,3 +359,17 @@ def labeled_embedding_export(spark: SparkSession, folder: str) -> DataFrame:
 LABELED_EMBEDDING_EXPORT_SQL = rf"""WITH sk AS ({oracle.graph_embedding_sql(4, 32, 0.2, MD5, 'fractional')})
 SELECT sk.node, regexp_replace(c.name, '^\s+|\s+$', '', 'g') AS name, lower(trim(c.kind)) AS kind, sk.sketch
 FROM sk LEFT JOIN node_catalog c ON c.node_id = sk.node"""
+
+
+def slot_agreement_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of weight-one links per slot agreement 0..16 of their two ends' sketches.
+
+    The exact distribution behind similarity_quantiles, for choosing agreement
+    thresholds; links with an unsketched end are left out.
+    """
+    s = similarity.edge_agreement(unit_edges(spark, folder), published(spark, folder))
+    return s.groupBy("agreement").agg(F.count(F.lit(1)).alias("links"))
+
+
+SLOT_AGREEMENT_HISTOGRAM_SQL = f"""WITH {oracle.GRAPH_CTE}, {_EDGE_SIM_CTE}
+SELECT round(s * 16)::INTEGER AS agreement, count(*) AS links FROM es GROUP BY 1"""

@@ -21,6 +21,7 @@ CASES = [
     (sj.link_threshold_calibration, sj.LINK_THRESHOLD_CALIBRATION_SQL),
     (sj.link_auc_by_setting, sj.LINK_AUC_BY_SETTING_SQL),
     (sj.labeled_embedding_export, sj.LABELED_EMBEDDING_EXPORT_SQL),
+    (sj.slot_agreement_histogram, sj.SLOT_AGREEMENT_HISTOGRAM_SQL),
 ]
 
 
