@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hopsketch.llm.texts import slices
-from hopsketch.llm.tokens import json_encoder
+from hopsketch.llm.tokens import rank_encoder
 
 
 def binary_pieces(n: int, longest: int) -> list[tuple[int, int]]:
@@ -31,9 +31,9 @@ def binary_pieces(n: int, longest: int) -> list[tuple[int, int]]:
     return pieces
 
 
-def _pack(definition: str, end: bytes, longest: int):
+def _pack(ranks: bytes, end: bytes, longest: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, numbers = json_encoder(definition), {}
+        encode, numbers = rank_encoder(ranks), {}
         task = TaskContext.get().partitionId()
         for batch in slices(batches):
             rows = []
@@ -53,7 +53,7 @@ def _pack(definition: str, end: bytes, longest: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, longest: int = 1024) -> DataFrame:
-    """One row per piece of every text of ``docs`` (doc_id, text), encoded by the JSON file ``tokenizer``.
+    """One row per piece of every text of ``docs`` (doc_id, text), encoded by the rank file ``tokenizer``.
 
     ``ids`` holds little-endian unsigned 32-bit ids; ``end_id`` closes every
     document; ``start`` counts the document's ids before the piece;
@@ -62,6 +62,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, longest: in
     """
     if longest & (longest - 1) or not 0 < longest <= 1 << 30:
         raise ValueError("longest must be a power of two")
-    pack = _pack(Path(tokenizer).read_text(), end_id.to_bytes(4, "little"), longest)
+    pack = _pack(Path(tokenizer).read_bytes(), end_id.to_bytes(4, "little"), longest)
     return docs.select("doc_id", "text").mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

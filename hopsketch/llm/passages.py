@@ -176,8 +176,8 @@ def _align(min_words: int, percent: int):
             rows = []
             for i in range(batch.num_rows):
                 (w, s, h, shift, a, b), (v, _, g, _, c, d) = sides
-                left = _extension(w[h[i]:a[i]][::-1], v[g[i]:c[i]][::-1])
-                right = _extension(w[b[i]:h[i + 1]], v[d[i]:g[i + 1]])
+                left = _extension(w[h[i] + 1:a[i]][::-1], v[g[i] + 1:c[i]][::-1])
+                right = _extension(w[b[i]:h[i + 1] - 1], v[d[i]:g[i + 1] - 1])
                 x, y = w[a[i] - left:b[i] + right], v[c[i] - left:d[i] + right]
                 if len(x) >= min_words:
                     same = common_words(x, y)

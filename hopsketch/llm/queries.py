@@ -4,14 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hopsketch.llm import binary_packing, hamming_join, passages, quotient_filter, toxicity
+from hopsketch.llm import (binary_packing, duck_bpe, hamming_join, hyperdim, kneser_ney, line_rules, passages,
+                           quotient_filter, token_files, toxicity)
 from hopsketch.llm.tokens import tokenizer_file
 from hopsketch.sources.tables import read_table
 
 
+def perplexity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document by a model of those labelled as good, and whether it is kept."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return kneser_ney.judge_by_perplexity(read_table(spark, folder, "documents"), good)
+
+
+def line_quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether enough of it is left after line cleaning."""
+    return line_rules.clean_lines(read_table(spark, folder, "documents")).withColumn(
+        "clean_chars", F.length("clean_text")).drop("clean_text")
+
+
+def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' token ids written to range-coded files and read back, with a checksum per document."""
+    files = token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), 2)
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    both = duck_bpe.decode_documents(duck_bpe.encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by prototypes learnt from all but the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    found = hyperdim.identify_languages(docs, *hyperdim.language_prototypes(docs.where(hyperdim.learns())))
+    return found.select("doc_id", (~hyperdim.learns()).alias("held_out"), "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into power-of-two sequences of at most 1024 ids, with a checksum per piece."""
-    packed = binary_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    packed = binary_packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -1,21 +1,45 @@
-"""Token ids of whole texts by a tokenizer file, with a cache of short pieces.
+"""Token ids of whole texts by a tokenizer file.
 
-White space starts a new token in the supported tokenizers, so a text is cut
-before each white-space run that follows other characters, and every distinct
-piece is encoded once per worker.
+JSON tokenizers are slow on running text but have few distinct pieces.  White space 
+starts a new token in them, so a text is cut before each white-space run that
+follows other characters, and every distinct piece is encoded once per worker.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
 
+#: Words that rank files are meant for: contractions, letters, digits, other characters, white space.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 PIECE = re.compile(r"\s*\S+|\s+")
+#: White space before a space or line feed; a text without it can be cut at every one of those.
+DOUBLE = re.compile(r"\s[ \n]")
 #: Distinct pieces a worker remembers; the cache starts anew beyond it.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 500_000
+
+
+def cut_text(text: str) -> list[str | tuple[str]]:
+    """Keys of the pieces of a text: a word stands for itself after a space, a 1-tuple or a line's first word for itself."""
+    if not text:
+        return []
+    if DOUBLE.search(text):
+        return [(piece,) for piece in PIECE.findall(text)]
+    keys = text.replace("\n", " \n").split(" ")
+    keys[0] = (keys[0],)
+    return keys
+
+
+def piece_of(key: str | tuple[str]) -> str:
+    """The text that a key of :func:`cut_text` stands for."""
+    if isinstance(key, tuple):
+        return key[0]
+    return key if key[:1] == "\n" else " " + key
 
 
 class TextEncoder:
@@ -25,13 +49,14 @@ class TextEncoder:
         self.encode, self.known = encode, {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        cut = [PIECE.findall(t) if t else [] for t in texts]
-        new = list(set().union(*cut) - self.known.keys())
+        cut = [cut_text(text or "") for text in texts]
+        every = set().union(*cut)
+        new = list(every - self.known.keys())
         if len(self.known) + len(new) > CACHE_PIECES:
             self.known.clear()
-            new = list(set().union(*cut))
-        self.known.update(zip(new, self.encode(new)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            new = list(every)
+        self.known.update(zip(new, self.encode(list(map(piece_of, new)))))
+        return [b"".join(map(self.known.__getitem__, keys)) for keys in cut]
 
 
 @lru_cache(maxsize=2)
@@ -44,11 +69,21 @@ def json_encoder(definition: str) -> TextEncoder:
     tokenizer.encode_special_tokens = True
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return TextEncoder(encode)
 
 
+@lru_cache(maxsize=2)
+def rank_encoder(ranks: bytes):
+    """Encoder for the content of a rank file (a base64 token and its rank per line), without special tokens."""
+    import tiktoken
+
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
+    return lambda texts: [encoding.encode_to_numpy(text or "").astype("<u4").tobytes() for text in texts]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
