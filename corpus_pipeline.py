@@ -47,7 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Pack the texts' token ids into power-of-two sequences."""
-    return binary_packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return binary_packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
