@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from hopsketch.llm.components import connected_components
-from hopsketch.llm.texts import shingle_sets, slices
+from hopsketch.llm.prefilter import likely_partners
+from hopsketch.llm.texts import mix, shingle_sets, slices
 from hopsketch.sources.sinks import write_table
 
 SYMBOLS = 64
@@ -67,8 +68,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from hopsketch.llm.texts import mix
-
     for batch in batches:
         if batch.num_rows:
             signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
@@ -140,10 +139,13 @@ def _near_in_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _family_links(distinct: DataFrame) -> DataFrame:
     """Links (a, b) that connect all signatures within the distance."""
     keys = distinct.select("doc_id", "signature").mapInArrow(_keys, "key long, doc_id long")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"),
-                                     F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members")).where("n > 1")
-    once = write_table(shared.groupBy("n", "first", "members").agg(F.min("key").alias("key")), "shared_keys")
-    members = keys.join(once.select("key", "n", "first"), "key")
+    alike = Window.partitionBy("key")
+    shared = write_table(keys.withColumns({"n": F.count(F.lit(1)).over(alike), "first": F.min("doc_id").over(alike)})
+                         .where("n > 1"), "shared_keys")
+    # Near copies share many keys; of keys with the same members one is enough.
+    once = (shared.groupBy("key", "n", "first").agg(F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("members"))
+            .groupBy("n", "first", "members").agg(F.min("key").alias("key")))
+    members = shared.join(once.select("key"), "key", "left_semi")
     few = (members.where(F.col("n") <= KEY_MEMBERS).select("key", "doc_id")
            .join(distinct.select("doc_id", "signature"), "doc_id")
            .repartition("key").sortWithinPartitions("key").select("key", "doc_id", "signature"))
@@ -212,7 +214,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     tasks = (families.join(sizes, "component").withColumn("block", block).withColumn("other", other)
              .select(F.col("node").alias("doc_id"),
                      F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task")))
-    compared = (docs.select("doc_id", "text").join(tasks, "doc_id").select("task", "doc_id", "text")
+    texts = likely_partners(docs.select("doc_id", "text"), families.select(F.col("node").alias("doc_id")), "doc_id")
+    compared = (texts.join(tasks, "doc_id").select("task", "doc_id", "text")
                 .mapInArrow(_shingles, "task long, doc_id long, shingles binary")
                 .repartition("task").sortWithinPartitions("task"))
     groups = connected_components(compared.mapInArrow(_confirm(percent), "a long, b long"))

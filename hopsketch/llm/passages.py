@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from hopsketch.llm.prefilter import likely_partners
 from hopsketch.llm.texts import hash_words, slices, utf8, windows
 from hopsketch.sources.sinks import write_table
 
@@ -218,7 +219,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
     source = [F.col("from_" + c).alias(c) for c in ("start", "size")]
     wanted = chains.select("doc_id", "start", "size").union(chains.select("from_id", *source)).distinct()
     cut = F.expr("substring(cast(text as binary), cast(start + 1 as int), cast(size as int))")
-    found = write_table(texts.join(wanted, "doc_id").select("doc_id", "start", "size", cut.alias("passage")), "chain_texts")
+    found = write_table(likely_partners(texts, wanted, "doc_id").join(wanted, "doc_id").select("doc_id", "start", "size", cut.alias("passage")), "chain_texts")
     pair = (chains.join(found, ["doc_id", "start", "size"])
             .join(found.select(*[F.col(c).alias("from_" + c) for c in ("start", "size", "passage")],
                                F.col("doc_id").alias("from_id")), ["from_id", "from_start", "from_size"]))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from hopsketch.llm.prefilter import likely_partners
 from hopsketch.sources.sinks import write_table
 
 #: Slots per filter; a fingerprint's bits below the filter number and the slot are its remainder.
@@ -119,7 +120,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     repeated = write_table(repeated_fingerprints(digests, filter_bits), "repeated_fingerprints")
 
     same = ["fingerprint", "text_sha256"]
-    texts = (read.join(repeated, "fingerprint", "left_semi")
+    texts = (likely_partners(read, repeated, "fingerprint").join(repeated, "fingerprint", "left_semi")
              .groupBy("fingerprint", "text").agg(F.max("doc_id").alias("keep"), F.count(F.lit(1)).alias("size"))
              .groupBy("fingerprint", F.sha2("text", 256).alias("text_sha256"))
              .agg(F.max("keep").alias("keep"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("texts")))
