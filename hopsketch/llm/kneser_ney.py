@@ -1,9 +1,10 @@
 """Perplexity by an interpolated modified Kneser-Ney model of characters.
 
-The model counts the four-character sequences of trusted texts, per language.
-Documents are dealt into blocks; each block asks once for every distinct
-sequence it holds.  Counts, contexts and shorter sequences meet these requests
-in joins that are sharded by sequence, and each block gets its answers back.
+The model counts the four-character sequences of trusted texts, per language,
+and keeps a probability for each sequence met and a back-off weight for each
+context.  Documents are dealt into blocks; each block asks once for every
+distinct sequence it holds.  The requests meet the model in a join sharded by
+sequence, and each block gets its answers back.
 A document is kept if its perplexity is at most a high quantile of the trusted
 texts in its language.
 """
@@ -11,6 +12,7 @@ texts in its language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,36 +61,52 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return keys.view(np.int64), place, np.cumsum(sizes - ORDER + 1)
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        texts = np.array(batch.column("text").to_pylist(), object)
+        for lang in set(langs):
+            grams, place, _ = sequences(list(texts[langs == lang]))
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams),
+                                              pa.array(np.bincount(place))], ["lang", "gram", "n"])
+
+
+def _lookups(grams: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """What the probability of four-character sequences needs: (kind, key) from order 1 to 4.
+
+    Kind n holds probabilities of sequences of n characters, kind 10 + n the back-off weights of their contexts.
+    """
+    found = []
+    for order in range(1, ORDER + 1):
+        tail = grams & ((1 << 16 * order) - 1) if order < ORDER else grams
+        context = (tail.view(np.uint64) >> np.uint64(16)).view(np.int64) if order > 1 else tail * 0
+        found += [(10 + order, context), (order, tail)]
+    return found
+
+
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct sequences per block and language, with their counts in trusted texts."""
+    """Distinct requests per block and language; rows come sorted by block."""
     held: dict[tuple[int, str], np.ndarray] = {}
-    trusted: set[int] = set()
-
-    def out(key: tuple[int, str]) -> pa.RecordBatch:
-        grams, counts = held.pop(key)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([key[0]] * len(grams), pa.int32()), pa.array([key[1]] * len(grams), pa.string()),
-             pa.array(grams), pa.array(counts)], ["block", "lang", "gram", "n"])
-
-    for batch in batches:
-        ids = batch.filter(batch.column("label"))
-        trusted.update(ids.column("doc_id").to_pylist())
-        docs = batch.filter(pa.compute.invert(batch.column("label")))
-        for part in slices(iter([docs])):
-            rows: dict[tuple, list[str]] = {}
-            for block, lang, doc_id, text in zip(*(part.column(c).to_pylist() for c in ("block", "lang", "doc_id", "text"))):
-                rows.setdefault((block, lang, doc_id in trusted), []).append(text)
-            for block in {k[0] for k in held} - {k[0] for k in rows}:
-                for key in [k for k in held if k[0] == block]:
-                    yield out(key)
-            for (block, lang, counts), texts in rows.items():
-                grams, place, _ = sequences(texts)
-                n = np.bincount(place, minlength=len(grams)) * counts
-                old = held.get((block, lang), (grams[:0], n[:0]))
-                every, at = np.unique(np.concatenate([old[0], grams]), return_inverse=True)
-                held[block, lang] = every, np.bincount(at, np.concatenate([old[1], n]), len(every)).astype(np.int64)
+
+    def out(key: tuple[int, str]) -> Iterator[pa.RecordBatch]:
+        for kind, keys in _lookups(held.pop(key)):
+            keys = np.unique(keys)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key[0]] * len(keys), pa.int32()), pa.array([key[1]] * len(keys), pa.string()),
+                 pa.array([kind] * len(keys), pa.int32()), pa.array(keys)], ["block", "lang", "kind", "gram"])
+
+    for batch in slices(batches):
+        rows: dict[tuple[int, str], list[str]] = {}
+        for block, lang, text in zip(*(batch.column(c).to_pylist() for c in ("block", "lang", "text"))):
+            rows.setdefault((block, lang), []).append(text)
+        blocks = {block for block, _ in rows}
+        for key in [k for k in held if k[0] not in blocks]:
+            yield from out(key)
+        for key, texts in rows.items():
+            grams = sequences(texts)[0]
+            held[key] = np.union1d(held[key], grams) if key in held else grams
     for key in list(held):
-        yield out(key)
+        yield from out(key)
 
 
 def _tail(gram: Column, order: int) -> Column:
@@ -96,87 +114,106 @@ def _tail(gram: Column, order: int) -> Column:
     return gram.bitwiseAND(F.lit((1 << 16 * order) - 1)) if order < ORDER else gram
 
 
-def log_probabilities(asked: DataFrame) -> DataFrame:
-    """``lang``, ``gram``, ``log_p`` for all rows of ``asked`` (lang, gram, n); n counts trusted occurrences.
+def train_model(counts: DataFrame) -> DataFrame:
+    """``lang``, ``kind``, ``gram``, ``value`` (see ``_lookups``) from the counts (lang, gram, n) of trusted texts.
 
     Orders 4 to 1 are interpolated with the three discounts of modified
     Kneser-Ney; shorter sequences count the different characters before them,
     and below order 1 every 16-bit unit is equally likely.
     """
-    counts = {ORDER: asked.where("n > 0")}
+    own = {ORDER: write_table(counts, "sequence_counts")}
     for order in range(ORDER - 1, 0, -1):
-        counts[order] = (counts[order + 1].select("lang", _tail(F.col("gram"), order).alias("gram"))
-                         .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")))
-    wanted = asked.select("lang", F.col("gram").alias("full"))
-    p = F.lit(1 / (1 << 16))
+        own[order] = write_table(own[order + 1].select("lang", _tail(F.col("gram"), order).alias("gram"))
+                                 .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")), "sequence_counts")
+    lower, model = None, []
     for order in range(1, ORDER + 1):
-        own = counts[order]
-        context = F.shiftrightunsigned("gram", 16)
-        seen = own.groupBy("lang").agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"s{k}") for k in (1, 2, 3, 4)])
-        y = F.col("s1") / (F.col("s1") + 2 * F.col("s2"))
+        seen = own[order].groupBy("lang").agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"s{k}") for k in (1, 2, 3, 4)])
+        y = F.col("s1") / F.nullif(F.col("s1") + 2 * F.col("s2"), F.lit(0))
         for k in (1, 2, 3):  # few counts leave a discount undefined: half of its largest value then
             d = k - (k + 1) * y * F.col(f"s{k + 1}") / F.nullif(F.col(f"s{k}"), F.lit(0))
             seen = seen.withColumn(f"d{k}", F.when((d > 0) & (d < k), d).otherwise(k / 2))
-        contexts = own.groupBy("lang", context.alias("context")).agg(
+        context = F.shiftrightunsigned("gram", 16) if order > 1 else F.lit(0).cast("long")
+        rows = own[order].withColumn("context", context)
+        contexts = rows.groupBy("lang", "context").agg(
             F.sum("n").alias("total"), *[F.count(F.when(F.least("n", F.lit(3)) == k, 1)).alias(f"c{k}") for k in (1, 2, 3)])
         back = sum(F.col(f"d{k}") * F.col(f"c{k}") for k in (1, 2, 3)) / F.col("total")
-        contexts = contexts.join(seen.select("lang", "d1", "d2", "d3"), "lang").withColumn("back", back)
-        wanted = (wanted.withColumn("gram", _tail(F.col("full"), order)).withColumn("context", context)
-                  .join(own.select("lang", "gram", "n"), ["lang", "gram"], "left")
-                  .join(contexts, ["lang", "context"], "left"))
+        contexts = write_table(contexts.join(seen, "lang").select("lang", "context", "total", "d1", "d2", "d3",
+                                                                  back.alias("back")), "contexts")
+        rows = rows.join(contexts, ["lang", "context"])
+        if lower is None:
+            shorter = F.lit(1 / (1 << 16))
+        else:
+            rows = rows.withColumn("tail", _tail(F.col("gram"), order - 1)).join(
+                lower.select("lang", F.col("gram").alias("tail"), F.col("value").alias("shorter")), ["lang", "tail"])
+            shorter = F.col("shorter")
         less = F.element_at(F.array("d1", "d2", "d3"), F.least("n", F.lit(3)).cast("int"))
-        mixed = F.coalesce((F.col("n") - less) / F.col("total"), F.lit(0.0)) + F.coalesce("back", F.lit(1.0)) * p
-        wanted = wanted.select("lang", "full", mixed.alias("p"))
-        p = F.col("p")
-    return wanted.select("lang", F.col("full").alias("gram"), F.log("p").alias("log_p"))
+        p = (F.col("n") - less) / F.col("total") + F.col("back") * shorter
+        lower = write_table(rows.select("lang", F.lit(order).alias("kind"), "gram", p.alias("value")), "probabilities")
+        model += [contexts.select("lang", F.lit(10 + order).alias("kind"), F.col("context").alias("gram"),
+                                  F.col("back").alias("value")), lower]
+    return reduce(DataFrame.unionByName, model)
 
 
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Mean log probability per character of every document of a block."""
-    labels = docs.filter(docs["label"])["doc_id"].to_pylist()
-    docs = docs.filter(pa.compute.invert(docs["label"])).combine_chunks()
-    trusted, found = set(labels), {}
-    for lang in pa.compute.unique(answers["lang"]).to_pylist() if answers.num_rows else []:
-        own = answers.filter(pa.compute.equal(answers["lang"], lang))
-        order = np.argsort(own["gram"].to_numpy())
-        found[lang] = own["gram"].to_numpy()[order], own["log_p"].to_numpy()[order]
+    """Perplexity of every document of a block."""
+    langs, kinds, keys, values = (answers[c].to_numpy(zero_copy_only=False) for c in ("lang", "kind", "gram", "value"))
+    known = {}
+    for lang in set(langs):
+        for kind in range(1, 11 + ORDER):
+            own = np.flatnonzero((langs == lang) & (kinds == kind))
+            own = own[np.argsort(keys[own])]
+            known[lang, kind] = keys[own], values[own]
+
+    def log_p(lang: str, grams: np.ndarray) -> np.ndarray:
+        p = np.full(len(grams), 1 / (1 << 16))
+        for kind, wanted in _lookups(grams):
+            own, value = known.get((lang, kind), (keys[:0], values[:0]))
+            if len(own):
+                at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+                p = np.where(own[at] == wanted, value[at] * (p if kind > 10 else 1), p)
+        return np.log(p)
+
     parts = []
     for batch in slices(iter(docs.to_batches())):
-        langs = np.array(batch.column("lang").to_pylist(), object)
+        langs_here = np.array(batch.column("lang").to_pylist(), object)
         texts = np.array(batch.column("text").to_pylist(), object)
         mean = np.zeros(len(texts))
-        for lang in set(langs):
-            rows = np.flatnonzero(langs == lang)
+        for lang in set(langs_here):
+            rows = np.flatnonzero(langs_here == lang)
             grams, place, ends = sequences(list(texts[rows]))
-            keys, values = found[lang]
-            total = np.cumsum(values[np.searchsorted(keys, grams)][place])[ends - 1]
+            total = np.cumsum(log_p(lang, grams)[place])[ends - 1]
             mean[rows] = np.diff(total, prepend=0) / np.diff(ends, prepend=0)
-        ids = batch.column("doc_id")
-        parts.append(pa.table([ids, batch.column("lang"), pa.array([i in trusted for i in ids.to_pylist()], pa.bool_()),
-                               pa.array(np.exp(-mean))], ["doc_id", "lang", "trusted", "perplexity"]))
-    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("trusted", pa.bool_()), ("perplexity", pa.float64())])
+        parts.append(pa.table([batch.column("doc_id"), batch.column("lang"), pa.array(np.exp(-mean))],
+                              ["doc_id", "lang", "perplexity"]))
+    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("perplexity", pa.float64())])
     return pa.concat_tables(parts) if parts else schema.empty_table()
 
 
+def _marked(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in ``trusted``, an exact bitmap of 64 ids a row."""
+    word, bit = F.expr("shiftright(doc_id, 6)"), F.expr("shiftleft(1L, cast(doc_id & 63 as int))")
+    marks = write_table(trusted.groupBy(word.alias("mark_word")).agg(F.bit_or(bit).alias("mark_bits")), "trusted_ids")
+    return rows.join(marks, word == F.col("mark_word")).where(F.col("mark_bits").bitwiseAND(bit) != 0).select(
+        *[rows[c] for c in rows.columns])
+
+
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``trusted``, ``perplexity`` for every row of ``docs`` (doc_id, text, lang).
+    """``doc_id``, ``lang``, ``perplexity`` for every row of ``docs`` (doc_id, text, lang).
 
     The model learns from the documents whose ids are in ``trusted`` (doc_id).
-    A null language is one of its own, ``und``; a language without a trusted
-    text finds every character equally unlikely.
+    A null language is one of its own, ``und``, and a null text is empty; a
+    language without a trusted text finds every character equally unlikely.
     """
     blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
-    rows = docs.select(block, F.lit(False).alias("label"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    labels = trusted.select(block, F.lit(True).alias("label"), F.col("doc_id").cast("long").alias("doc_id"),
-                            F.lit("und").alias("lang"), F.lit(None).cast("string").alias("text"))
-    dealt = rows.unionByName(labels).repartition("block").sortWithinPartitions("block", F.desc("label"))
-    asked = dealt.mapInArrow(_ask, "block int, lang string, gram long, n long")
-    answers = log_probabilities(asked.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    answers = asked.select("block", "lang", "gram").join(answers, ["lang", "gram"])
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    counts = _marked(rows, trusted).mapInArrow(_count, "lang string, gram long, n long")
+    model = write_table(train_model(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), "language_model")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
+    dealt = rows.withColumn("block", block).repartition("block").sortWithinPartitions("block")
+    asked = dealt.mapInArrow(_ask, "block int, lang string, kind int, gram long")
+    answers = asked.join(model, ["lang", "kind", "gram"])
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "doc_id long, lang string, trusted boolean, perplexity double")
+        _score, "doc_id long, lang string, perplexity double")
 
 
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
@@ -185,7 +222,7 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0
     Documents in a language without trusted texts have no threshold and are kept.
     """
     scored = write_table(perplexities(docs, trusted), "perplexities")
-    limits = scored.where("trusted").groupBy("lang").agg(
+    limits = _marked(scored, trusted).groupBy("lang").agg(
         F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold",
