@@ -20,10 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from hopsketch.llm.texts import slices
-from hopsketch.llm.tokens import WORDS, TextEncoder
-
-#: Distinct words whose ids a worker remembers; the cache starts anew beyond it.
-WORD_CACHE = 400_000
+from hopsketch.llm.tokens import WORDS, Recent, TextEncoder
 
 #: Rows of ``start`` (word, pos, id) are the bytes of each word; the result holds the final tokens.
 CONTRACT_SQL = """
@@ -54,15 +51,20 @@ FROM tokens t JOIN vocabulary v USING (id) GROUP BY t.text ORDER BY t.text
 class DuckBpe:
     """A vocabulary in an in-memory DuckDB database; ``ranks`` maps each token's bytes to its id."""
 
-    def __init__(self, ranks: dict[bytes, int], memory: str = "300MB"):
-        self.ranks, self.words = ranks, {}
+    def __init__(self, ranks: dict[bytes, int], memory: str = "200MB"):
+        self.ranks = ranks
+        self.words = Recent(lambda words: [i.tobytes() for i in self.encode_words([w.encode() for w in words])])
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": memory, "temp_directory": ""})
+        self._table("vocabulary", id=pa.array(ranks.values(), pa.int32()), hex=pa.array([t.hex() for t in ranks]))
+
+    def load_merges(self) -> None:
+        """Store every pair of tokens that joins to a token, which only encoding needs."""
+        ranks = self.ranks
         pairs = [(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items() for k in range(1, len(t))
                  if t[:k] in ranks and t[k:] in ranks]
         a, b, rank = (pa.array(x, pa.int32()) for x in zip(*pairs))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": memory, "temp_directory": ""})
         self._table("merges", a=a, b=b, rank=rank)
-        self._table("vocabulary", id=pa.array(ranks.values(), pa.int32()), hex=pa.array([t.hex() for t in ranks]))
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self.db.register("new_rows", pa.table(columns))
@@ -88,12 +90,8 @@ class DuckBpe:
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         cut = [_split(p) for p in pieces]
-        every = set().union(*cut)
-        if len(self.words) > WORD_CACHE:
-            self.words.clear()
-        new = list(every - self.words.keys())
-        self.words.update(zip(new, (i.tobytes() for i in self.encode_words([w.encode() for w in new]))))
-        return [b"".join(map(self.words.__getitem__, piece)) for piece in cut]
+        ids = self.words(set().union(*cut))
+        return [b"".join(map(ids.__getitem__, piece)) for piece in cut]
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """Bytes of every text's ids."""
@@ -112,9 +110,15 @@ _split = regex.compile(WORDS).findall
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> tuple[DuckBpe, TextEncoder]:
-    bpe = DuckBpe({base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())})
-    return bpe, TextEncoder(bpe.encode_pieces)
+def decoder(ranks: bytes) -> DuckBpe:
+    """The vocabulary of a rank file's content: a base64 token and its rank per line."""
+    return DuckBpe({base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())})
+
+
+@lru_cache(maxsize=1)
+def encoder(ranks: bytes) -> TextEncoder:
+    decoder(ranks).load_merges()
+    return TextEncoder(decoder(ranks).encode_pieces)
 
 
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
@@ -126,7 +130,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            ids = _encoder(content)[1](batch.column("text").to_pylist())
+            ids = encoder(content)(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -138,7 +142,7 @@ def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            decoded = _encoder(content)[0].decode(batch.column("ids").to_pylist())
+            decoded = decoder(content).decode(batch.column("ids").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              ["doc_id", "ids", "decoded"])
 

@@ -23,6 +23,8 @@ from hopsketch.sources.sinks import write_table
 
 ORDER = 4
 START, END = "\x02", "\x03"
+#: Bytes of text in a block, on average.
+BLOCK_BYTES = 16 << 20
 #: A dense table of at most so many cells replaces sorting.
 CELLS = 1 << 25
 
@@ -84,6 +86,28 @@ def _lookups(grams: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return found
 
 
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch and block as one compressed Arrow stream, which halves what is shuffled."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        blocks, order = batch.column("block").to_numpy(), np.argsort(batch.column("block").to_numpy(), kind="stable")
+        found, first = np.unique(blocks[order], return_index=True)
+        bundles = []
+        for rows in np.split(order, first[1:]) if len(found) else []:
+            sink = pa.BufferOutputStream()
+            own = batch.select(["doc_id", "lang", "text"]).take(pa.array(rows))
+            with pa.ipc.new_stream(sink, own.schema, options=options) as stream:
+                stream.write_batch(own)
+            bundles.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(bundles, pa.binary())], ["block", "rows"])
+
+
+def _open(bundles: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """The batches of bundled rows."""
+    for bundle in bundles:
+        yield from pa.ipc.open_stream(bundle.as_buffer())
+
+
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct requests per block and language; rows come sorted by block."""
     held: dict[tuple[int, str], np.ndarray] = {}
@@ -95,16 +119,15 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array([key[0]] * len(keys), pa.int32()), pa.array([key[1]] * len(keys), pa.string()),
                  pa.array([kind] * len(keys), pa.int32()), pa.array(keys)], ["block", "lang", "kind", "gram"])
 
-    for batch in slices(batches):
-        rows: dict[tuple[int, str], list[str]] = {}
-        for block, lang, text in zip(*(batch.column(c).to_pylist() for c in ("block", "lang", "text"))):
-            rows.setdefault((block, lang), []).append(text)
-        blocks = {block for block, _ in rows}
-        for key in [k for k in held if k[0] not in blocks]:
-            yield from out(key)
-        for key, texts in rows.items():
-            grams = sequences(texts)[0]
-            held[key] = np.union1d(held[key], grams) if key in held else grams
+    for batch in batches:
+        for k, block in enumerate(batch.column("block").to_pylist()):
+            for key in [key for key in held if key[0] != block]:
+                yield from out(key)
+            for part in slices(_open(batch.column("rows").slice(k, 1))):
+                langs, texts = (np.array(part.column(c).to_pylist(), object) for c in ("lang", "text"))
+                for lang in set(langs):
+                    grams = sequences(list(texts[langs == lang]))[0]
+                    held[block, lang] = np.union1d(held[block, lang], grams) if (block, lang) in held else grams
     for key in list(held):
         yield from out(key)
 
@@ -174,7 +197,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         return np.log(p)
 
     parts = []
-    for batch in slices(iter(docs.to_batches())):
+    for batch in slices(_open(docs["rows"])):
         langs_here = np.array(batch.column("lang").to_pylist(), object)
         texts = np.array(batch.column("text").to_pylist(), object)
         mean = np.zeros(len(texts))
@@ -204,12 +227,13 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A null language is one of its own, ``und``, and a null text is empty; a
     language without a trusted text finds every character equally unlikely.
     """
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = _marked(rows, trusted).mapInArrow(_count, "lang string, gram long, n long")
     model = write_table(train_model(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), "language_model")
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    dealt = rows.withColumn("block", block).repartition("block").sortWithinPartitions("block")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
+    bundled = rows.withColumn("block", block).mapInArrow(_bundle, "block int, rows binary")
+    dealt = bundled.repartition("block").sortWithinPartitions("block")
     asked = dealt.mapInArrow(_ask, "block int, lang string, kind int, gram long")
     answers = asked.join(model, ["lang", "kind", "gram"])
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

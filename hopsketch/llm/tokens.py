@@ -20,8 +20,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECE = re.compile(r"\s*\S+|\s+")
 #: White space before a space or line feed; a text without it can be cut at every one of those.
 DOUBLE = re.compile(r"\s[ \n]")
-#: Distinct pieces a worker remembers; the cache starts anew beyond it.
-CACHE_PIECES = 500_000
+#: Distinct pieces after which a worker forgets those it hasn't met since the last time.
+CACHE_PIECES = 200_000
 
 
 def cut_text(text: str) -> list[str | tuple[str]]:
@@ -42,21 +42,34 @@ def piece_of(key: str | tuple[str]) -> str:
     return key if key[:1] == "\n" else " " + key
 
 
+class Recent:
+    """Values by key, made in bulk by ``make`` and forgotten when they haven't been used lately."""
+
+    def __init__(self, make, size: int = CACHE_PIECES):
+        self.make, self.size, self.now, self.before = make, size, {}, {}
+
+    def __call__(self, keys: set) -> dict:
+        """A dict with the values of ``keys``, among others."""
+        if len(self.now) > self.size:
+            self.before, self.now = self.now, {}
+        new = keys - self.now.keys()
+        again = new & self.before.keys()
+        self.now.update((key, self.before[key]) for key in again)
+        new = list(new - again)
+        self.now.update(zip(new, self.make(new)))
+        return self.now
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; ``encode`` maps new pieces to such bytes."""
 
     def __init__(self, encode):
-        self.encode, self.known = encode, {}
+        self.known = Recent(lambda keys: encode(list(map(piece_of, keys))))
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         cut = [cut_text(text or "") for text in texts]
-        every = set().union(*cut)
-        new = list(every - self.known.keys())
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.known.clear()
-            new = list(every)
-        self.known.update(zip(new, self.encode(list(map(piece_of, new)))))
-        return [b"".join(map(self.known.__getitem__, keys)) for keys in cut]
+        known = self.known(set().union(*cut))
+        return [b"".join(map(known.__getitem__, keys)) for keys in cut]
 
 
 @lru_cache(maxsize=2)
