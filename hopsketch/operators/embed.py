@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from hopsketch.functions.hashing import DEFAULT_SEED, MD5, SlotHash
 from hopsketch.operators.propagate import FRACTIONAL, check_decay, check_propagation, k_order_adjacency
 from hopsketch.operators.sketch import check_dim, weighted_sketch
-from hopsketch.sources import sinks
+from hopsketch.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,7 @@ def resumable_embedding(adj: DataFrame, settings: EmbeddingSettings, folder: str
     Round k is saved at ``folder/<settings at order k>``.  A rerun reads the
     highest finished round and computes only the rounds after it, so a stopped
     run never redoes finished work and the result is the same either way.
+    ``folder`` must belong to this ``adj`` alone.
     """
     spark = adj.sparkSession
     if edges is None:
@@ -123,17 +124,22 @@ def resumable_embedding(adj: DataFrame, settings: EmbeddingSettings, folder: str
     def round_path(k: int) -> str:
         return f"{folder.rstrip('/')}/{settings.at_order(k).fingerprint()}"
 
+    def save(sketches: DataFrame, k: int) -> DataFrame:
+        table = StoredTable(spark, round_path(k))
+        table.replace(sketches)
+        return table.rows()
+
     start, sketches = 2, None
     for k in range(settings.order, 1, -1):
-        done = sinks.read_finished(spark, round_path(k))
+        done = StoredTable(spark, round_path(k)).rows()
         if done is not None:
             start, sketches = k, done
             break
     hash_table = hash_table_for(adj, settings)
     if sketches is None:
-        sketches = sinks.write_attempt(low_order_embedding(adj, settings, hash_table), round_path(2))
+        sketches = save(low_order_embedding(adj, settings, hash_table), 2)
     for k in range(start + 1, settings.order + 1):
         vectors = k_order_adjacency(adj, sketches, edges, settings.dim, settings.decay, settings.propagation)
         nxt = weighted_sketch(vectors, settings.dim, settings.slot_hash, hash_table=hash_table)
-        sketches = sinks.write_attempt(nxt, round_path(k))
+        sketches = save(nxt, k)
     return sketches

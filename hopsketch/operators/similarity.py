@@ -94,63 +94,6 @@ def weighted_jaccard(pairs: DataFrame, cells: DataFrame, key: str = "pair_id",
     )
 
 
-def pigeonhole_bands(dim: int, min_agreement: int) -> list[tuple[int, int]]:
-    """(start, length) of contiguous slot bands such that any two sketches with at
-    least ``min_agreement`` equal slots are equal on at least one whole band."""
-    mismatches = dim - min_agreement
-    n_bands = min(dim, mismatches + 1)
-    base, extra = divmod(dim, n_bands)
-    bands, start = [], 0
-    for i in range(n_bands):
-        length = base + (1 if i < extra else 0)
-        bands.append((start, length))
-        start += length
-    return bands
-
-
-def banded_similar_pairs(sketches: DataFrame, dim: int, min_agreement: int,
-                         report_at_least: int | None = None) -> DataFrame:
-    """node_a < node_b, agreement for pairs of sketched nodes.
-
-    Every pair with at least ``min_agreement`` equal slots is found, exactly:
-    the bands are chosen so such a pair must match a whole band.  Pairs found
-    through a band are kept when their agreement is at least
-    ``report_at_least`` (default ``min_agreement``).
-
-    Nodes with identical sketches are folded first, so a large group of equal
-    sketches is compared once; its node pairs, which all belong in the result,
-    are produced only at the end.
-    """
-    keep = min_agreement if report_at_least is None else report_at_least
-    groups = sketches.groupBy("sketch").agg(F.min("node").alias("sid"))
-    members = sketches.join(groups, "sketch").select("node", "sid")
-    bands = pigeonhole_bands(dim, min_agreement)
-    keyed = groups.select("sid", "sketch", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("band"), F.slice("sketch", s + 1, n).alias("values"))
-        for i, (s, n) in enumerate(bands)
-    ])).alias("b")).select("sid", "sketch", F.col("b.band").alias("band"), F.col("b.values").alias("values"))
-    left = keyed.select(F.col("sid").alias("sx"), F.col("sketch").alias("kx"), "band", "values")
-    right = keyed.select(F.col("sid").alias("sy"), F.col("sketch").alias("ky"), "band", "values")
-    cand = left.join(right, ["band", "values"]).where(F.col("sx") < F.col("sy"))
-    # A pair equal on several bands is kept only from its first equal band, so
-    # no shuffle is needed to remove repeats.
-    first_equal = F.least(*[
-        F.when(F.slice("kx", s + 1, n) == F.slice("ky", s + 1, n), F.lit(i)) for i, (s, n) in enumerate(bands)
-    ])
-    scored = (cand.where(first_equal == F.col("band"))
-              .select("sx", "sy", agreement("kx", "ky").alias("agreement"))
-              .where(F.col("agreement") >= keep))
-    mx = members.select(F.col("node").alias("na"), F.col("sid").alias("sx"))
-    my = members.select(F.col("node").alias("nb"), F.col("sid").alias("sy"))
-    across = scored.join(mx, "sx").join(my, "sy").select(
-        F.least("na", "nb").alias("node_a"), F.greatest("na", "nb").alias("node_b"), "agreement")
-    ma = members.select(F.col("node").alias("node_a"), "sid")
-    mb = members.select(F.col("node").alias("node_b"), "sid")
-    within = ma.join(mb, "sid").where(F.col("node_a") < F.col("node_b")).select(
-        "node_a", "node_b", F.lit(dim).cast("int").alias("agreement"))
-    return across.unionByName(within)
-
-
 def identical_groups(sketches: DataFrame) -> DataFrame:
     """node, group_min, group_size for nodes whose sketch another node shares."""
     groups = sketches.groupBy("sketch").agg(F.min("node").alias("group_min"), F.count(F.lit(1)).alias("group_size"))

@@ -94,7 +94,7 @@ def sketch_jaccard_error(spark: SparkSession, folder: str) -> DataFrame:
     """
     g = graph_jobs.graph(spark, folder)
     cells = edge_log.adjacency(g)
-    edges = edge_log.propagation_edges(g).withColumn("_edge", F.monotonically_increasing_id())
+    edges = edge_log.propagation_edges(g).withColumn("_edge", F.struct("src", "dst"))
     exact = similarity.weighted_jaccard(edges, cells, key="_edge", a="src", b="dst")
     longest = max(JACCARD_DIMS)
     out = None
@@ -148,26 +148,20 @@ SELECT node, min(node) OVER (PARTITION BY sketch) AS group_min, count(*) OVER (P
 FROM sk QUALIFY count(*) OVER (PARTITION BY sketch) > 1"""
 
 SIMILAR_AT_LEAST = 12
-CANDIDATES_AT_LEAST = 8
 
 
-def similar_pairs_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """Every pair of sketched nodes agreeing in at least 12 of 16 slots, found without comparing all pairs."""
-    return similarity.banded_similar_pairs(published(spark, folder), DIM, SIMILAR_AT_LEAST)
+def similar_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight-one links whose two ends agree in at least 12 of 16 slots: at most one row per link."""
+    edges = edge_log.propagation_edges(graph_jobs.graph(spark, folder))
+    pairs = similarity.attach_sketches(edges, published(spark, folder), "src", "dst")
+    return pairs.select("src", "dst", similarity.agreement("sketch_a", "sketch_b").alias("agreement")).where(
+        F.col("agreement") >= SIMILAR_AT_LEAST)
 
 
-SIMILAR_PAIRS_EXACT_SQL = f"""WITH sk AS ({_PUB})
-SELECT a.node AS node_a, b.node AS node_b, {_agree_sql('a.sketch', 'b.sketch')} AS agreement
-FROM sk a JOIN sk b ON a.node < b.node WHERE {_agree_sql('a.sketch', 'b.sketch')} >= 12"""
-
-
-def lsh_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs that share a whole band of slots and agree in at least 8 slots.
-
-    The bands make every pair with 12 or more equal slots share a band, so
-    those are all returned; pairs from 8 to 11 are returned when a band matches.
-    """
-    return similarity.banded_similar_pairs(published(spark, folder), DIM, SIMILAR_AT_LEAST, CANDIDATES_AT_LEAST)
+SIMILAR_LINKS_SQL = f"""WITH {oracle.GRAPH_CTE}, sk AS ({_PUB})
+SELECT g.src, g.dst, {_agree_sql('a.sketch', 'b.sketch')} AS agreement
+FROM graph g JOIN sk a ON a.node = g.src JOIN sk b ON b.node = g.dst
+WHERE g.weight = 1 AND g.src <> g.dst AND {_agree_sql('a.sketch', 'b.sketch')} >= 12"""
 
 
 def hub_similar_nodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ CASES = [
     (sj.pair_exact_jaccard, sj.PAIR_EXACT_JACCARD_SQL),
     (sj.sketch_jaccard_error, sj.SKETCH_JACCARD_ERROR_SQL),
     (sj.identical_sketch_groups, sj.IDENTICAL_SKETCH_GROUPS_SQL),
-    (sj.similar_pairs_exact, sj.SIMILAR_PAIRS_EXACT_SQL),
+    (sj.similar_links, sj.SIMILAR_LINKS_SQL),
     (sj.hub_similar_nodes, sj.HUB_SIMILAR_NODES_SQL),
     (sj.kind_pair_similarity, sj.KIND_PAIR_SIMILARITY_SQL),
     (sj.community_cohesion, sj.COMMUNITY_COHESION_SQL),
@@ -32,16 +32,6 @@ def test_job_matches_sql(spark, job, sql, folder_name):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_lsh_candidates_meet_their_bounds(spark):
-    folder = data_dir("sf0.001")
-    got = {(a, b): n for a, b, n in rows_of_spark(sj.lsh_candidate_pairs(spark, folder))}
-    exact = {(a, b): n for a, b, n in rows_of_sql(folder, sj.SIMILAR_PAIRS_EXACT_SQL.replace(">= 12", ">= 0"))}
-    assert len(got) == len(set(got))
-    assert all(a < b and n >= 8 and exact[(a, b)] == n for (a, b), n in got.items())
-    strong = [p for p, n in exact.items() if n >= 12]
-    assert strong and all(p in got for p in strong)
-
-
 def test_similarity_quantiles_rank_error(spark):
     folder = data_dir("sf0.001")
     rows = sj.similarity_quantiles(spark, folder).collect()
@@ -55,16 +45,6 @@ def test_similarity_quantiles_rank_error(spark):
         assert below - 0.01 * total <= target <= at_most + 0.01 * total
 
 
-def test_pigeonhole_bands_cover_every_close_pair():
-    import itertools
-
-    for dim, need in [(16, 12), (16, 8), (8, 7), (5, 1)]:
-        bands = similarity.pigeonhole_bands(dim, need)
-        assert sum(n for _, n in bands) == dim
-        for wrong in itertools.combinations(range(dim), dim - need):
-            assert any(all(j not in wrong for j in range(s, s + n)) for s, n in bands)
-
-
 def test_weighted_jaccard_small_rows(spark):
     cells = spark.createDataFrame(
         [(1, 10, 1.0), (1, 11, 2.0), (2, 10, 3.0), (2, 12, 1.0), (3, 99, 1.0)], "node long, element long, weight double")
