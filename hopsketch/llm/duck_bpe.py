@@ -22,8 +22,11 @@ from pyspark.sql import DataFrame
 from hopsketch.llm.texts import slices
 from hopsketch.llm.tokens import WORDS, Recent, TextEncoder
 
+#: Contractions per query; longer words go on in another one, so that their steps don't pile up in memory.
+STEPS = 32
+
 #: Rows of ``start`` (word, pos, id) are the bytes of each word; the result holds the final tokens.
-CONTRACT_SQL = """
+CONTRACT_SQL = f"""
 WITH RECURSIVE step(word, pos, id, n) AS (
     SELECT word, pos, id, 0 FROM start
     UNION ALL
@@ -37,9 +40,9 @@ WITH RECURSIVE step(word, pos, id, n) AS (
             LEFT JOIN merges m ON m.a = t.id AND m.b = t.next
         )
     )
-    WHERE best IS NOT NULL AND before IS DISTINCT FROM best
+    WHERE n < {STEPS} AND best IS NOT NULL AND before IS DISTINCT FROM best
 )
-SELECT word, id FROM step QUALIFY n = max(n) OVER (PARTITION BY word) ORDER BY word, pos
+SELECT word, pos, id, n FROM step QUALIFY n = max(n) OVER (PARTITION BY word) ORDER BY word, pos
 """
 
 DECODE_SQL = """
@@ -82,10 +85,16 @@ class DuckBpe:
             pos = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             self._table("start", word=pa.array(np.repeat(np.arange(len(rest), dtype=np.int32), sizes)),
                         pos=pa.array(pos.astype(np.int32)), id=pa.array(self.byte_ids[data]))
-            done = self.db.execute(CONTRACT_SQL).fetchnumpy()
-            ends = np.searchsorted(done["word"], np.arange(1, len(rest)))
-            for k, ids in zip(rest, np.split(np.asarray(done["id"]).astype("<u4"), ends)):
-                out[k] = ids
+            going = True
+            while going:
+                rows = {c: np.asarray(v) for c, v in self.db.execute(CONTRACT_SQL).fetchnumpy().items()}
+                done, first = np.unique(rows["word"][rows["n"] < STEPS], return_index=True)
+                for k, ids in zip(done, np.split(rows["id"][rows["n"] < STEPS].astype("<u4"), first[1:])):
+                    out[rest[k]] = ids
+                open_rows = rows["n"] == STEPS
+                going = bool(open_rows.any())
+                if going:
+                    self._table("start", **{c: pa.array(rows[c][open_rows]) for c in ("word", "pos", "id")})
         return out
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:

@@ -139,7 +139,7 @@ def _decode_blocks(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         value[:m] -= part * below.astype(np.uint64)
         width[:m] = part * share.astype(np.uint64)
         short = np.flatnonzero(width[:m] <= _MASK)
-        value[short] = value[short] << _WORD | words[short, used[short]]
+        value[short] = value[short] << _WORD | words[short, np.minimum(used[short], words.shape[1] - 1)]
         used[short] += 1
         width[short] <<= _WORD
 

@@ -167,18 +167,22 @@ def _align(min_words: int, percent: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "passage"):
             sides = []
-            for text, first, last, start in (("passage", "first", "last", "start"),
-                                             ("from_passage", "from_first", "from_last", "from_start")):
+            for text, first, last, start, size in (
+                    ("passage", "first", "last", "start", "size"),
+                    ("from_passage", "from_first", "from_last", "from_start", "from_size")):
                 data, offsets = utf8(batch.column(text))
                 words, starts, heads = hash_words(data, offsets, lower=True)
                 shift = batch.column(start).to_numpy() - offsets[:-1]
+                # The first and last word may be cut off, unless the text begins or ends there.
+                low = heads[:-1] + (batch.column(start).to_numpy() > 0)
+                high = heads[1:] - (np.diff(offsets) == batch.column(size).to_numpy())
                 at = [np.searchsorted(starts, batch.column(c).to_numpy() - shift) for c in (first, last)]
-                sides.append((words, np.append(starts, len(data)), heads, shift, *at))
+                sides.append((words, np.append(starts, len(data)), low, high, shift, *at))
             rows = []
             for i in range(batch.num_rows):
-                (w, s, h, shift, a, b), (v, _, g, _, c, d) = sides
-                left = _extension(w[h[i] + 1:a[i]][::-1], v[g[i] + 1:c[i]][::-1])
-                right = _extension(w[b[i]:h[i + 1] - 1], v[d[i]:g[i + 1] - 1])
+                (w, s, low, high, shift, a, b), (v, _, from_low, from_high, _, c, d) = sides
+                left = _extension(w[low[i]:a[i]][::-1], v[from_low[i]:c[i]][::-1])
+                right = _extension(w[b[i]:high[i]], v[d[i]:from_high[i]])
                 x, y = w[a[i] - left:b[i] + right], v[c[i] - left:d[i] + right]
                 if len(x) >= min_words:
                     same = common_words(x, y)
