@@ -82,6 +82,10 @@ def score(h: Column, weight: Column | str) -> Column:
     return F.when(h > 0, -F.log(h) / _col(weight)).otherwise(F.lit(float("inf")))
 
 
+#: Partitions that the cells of one element are spread over when they meet their hash values.
+SALTS = 8
+
+
 class SlotHash:
     """One hash family with its seed, able to score the cells of a table.
 
@@ -117,7 +121,11 @@ class SlotHash:
             return cells, [unit_hash(self.kind, element, j) for j in range(dim)]
         if table is None:
             table = self.element_table(cells, dim, element)
-        joined = cells.join(table, F.col(element) == F.col("_hash_element"), "inner").drop("_hash_element")
+        # A hub's element fills a large share of the cells, so it is split over SALTS partitions.
+        salted = table.withColumn("_hash_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        spread = F.pmod(F.xxhash64(*cells.columns), F.lit(SALTS)).cast("int")
+        joined = cells.join(salted, (F.col(element) == F.col("_hash_element")) & (spread == F.col("_hash_salt"))).drop(
+            "_hash_element", "_hash_salt")
         return joined, [F.col("_hash_values")[j] for j in range(dim)]
 
     def value_at(self, slot: Column, element: str = "element") -> Column:
