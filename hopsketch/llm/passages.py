@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from hopsketch.llm.prefilter import likely_partners
+from hopsketch.llm.prefilter import likely_partners, split_by_partners
 from hopsketch.llm.texts import hash_words, slices, utf8, windows
 from hopsketch.sources.sinks import write_table
 
@@ -239,8 +239,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     kept = (spans.withColumn("begin", F.coalesce(F.max("end").over(before), F.lit(0))).where("start > begin")
             .groupBy(F.col("doc_id").alias("cut_doc"))
             .agg(F.sort_array(F.collect_list(F.struct("begin", "start"))).alias("kept_spans")))
+    docs, untouched = split_by_partners(docs, passages, "doc_id")
     joined = docs.join(kept, docs["doc_id"] == kept["cut_doc"], "left")
     piece = F.transform(kept["kept_spans"], lambda s: F.substring(
         docs["text"].cast("binary"), (s["begin"] + 1).cast("int"), (s["start"] - s["begin"]).cast("int")).cast("string"))
     text = F.when(kept["cut_doc"].isNull(), docs["text"]).otherwise(F.array_join(piece, ""))
-    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
+    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns]).union(untouched)

@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, functions as F
 BITMAP_ROWS = 1 << 18
 
 
-def likely_partners(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose ``column`` may occur in ``others``: all that do, and few others unless keys are many."""
+def split_by_partners(rows: DataFrame, others: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``column`` may occur in ``others``, and the rest.
+
+    The first part holds all that do occur, and few others unless keys are many.
+    """
     place = F.pmod(F.xxhash64(column), F.lit(64 * BITMAP_ROWS))
     word, bit = (place / 64).cast("int"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64({column}), 64) as int))")
     bitmap = others.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
-    found = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"))
-    return found.where(F.col("bitmap_bits").bitwiseAND(bit) != 0).select(*[rows[c] for c in rows.columns])
+    marked = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
+    hit = F.coalesce(F.col("bitmap_bits").bitwiseAND(bit) != 0, F.lit(False))
+    own = [rows[c] for c in rows.columns]
+    return marked.where(hit).select(own), marked.where(~hit).select(own)
+
+
+def likely_partners(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The first part of :func:`split_by_partners`."""
+    return split_by_partners(rows, others, column)[0]
