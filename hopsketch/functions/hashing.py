@@ -82,6 +82,13 @@ def score(h: Column, weight: Column | str) -> Column:
     return F.when(h > 0, -F.log(h) / _col(weight)).otherwise(F.lit(float("inf")))
 
 
+def _lcg1024_text(slot: int) -> str:
+    """:func:`lcg1024_unit` of the column ``element`` as SQL text."""
+    x = f"{LCG_MULTIPLIER + slot}L * pmod(element, {_TWO_32}L) + {LCG_INCREMENT + slot}L"
+    t = f"((pmod({x} + {_TWO_31}L, {_TWO_32}L) - {_TWO_31}L) % {LCG_MODULUS}L)"
+    return f"(double(if({t} = 0, 1L, {t})) / {LCG_MODULUS}D)"
+
+
 #: Partitions that the cells of one element are spread over when they meet their hash values.
 SALTS = 8
 
@@ -115,18 +122,26 @@ class SlotHash:
         return distinct.select("_hash_element", hs.alias("_hash_values"))
 
     def attach(self, cells: DataFrame, dim: int, element: str = "element",
-               table: DataFrame | None = None) -> tuple[DataFrame, list[Column]]:
-        """Cells with whatever columns the hash needs, and the ``dim`` hash expressions."""
+               table: DataFrame | None = None) -> DataFrame:
+        """Cells with whatever columns the hash needs."""
         if self.inline:
-            return cells, [unit_hash(self.kind, element, j) for j in range(dim)]
+            return cells
         if table is None:
             table = self.element_table(cells, dim, element)
         # A hub's element fills a large share of the cells, so it is split over SALTS partitions.
         salted = table.withColumn("_hash_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         spread = F.pmod(F.xxhash64(*cells.columns), F.lit(SALTS)).cast("int")
-        joined = cells.join(salted, (F.col(element) == F.col("_hash_element")) & (spread == F.col("_hash_salt"))).drop(
+        return cells.join(salted, (F.col(element) == F.col("_hash_element")) & (spread == F.col("_hash_salt"))).drop(
             "_hash_element", "_hash_salt")
-        return joined, [F.col("_hash_values")[j] for j in range(dim)]
+
+    def lowest(self, dim: int) -> Column:
+        """Per slot the element of lowest score among rows (element, weight) prepared by :meth:`attach`.
+
+        One SQL text for all slots: built from single columns, a long sketch takes seconds to plan.
+        """
+        hs = [_lcg1024_text(j) if self.inline else f"_hash_values[{j}]" for j in range(dim)]
+        return F.expr("array({})".format(", ".join(
+            f"min(struct(if({h} > 0, -ln({h}) / weight, double('inf')) AS s, element AS e)).e" for h in hs)))
 
     def value_at(self, slot: Column, element: str = "element") -> Column:
         """h at a slot given as a column, on rows prepared by :meth:`attach`."""

@@ -5,9 +5,8 @@
 :mod:`hopsketch.operators.propagate`).  Orders of 2 and below mean the base case.
 
 Each round is lazily chained onto the previous one.  For deep orders the
-driver-side loop can cut lineage after every round, either with a reliable
-``checkpoint()`` or by saving the round as a table so a stopped run resumes
-from the last finished round.
+driver-side loop can cut lineage after every round by writing it to the shared
+folder; saved under a name of its own, a round also lets a stopped run resume.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from hopsketch.functions.hashing import DEFAULT_SEED, MD5, SlotHash
 from hopsketch.operators.propagate import FRACTIONAL, check_decay, check_propagation, k_order_adjacency
 from hopsketch.operators.sketch import check_dim, weighted_sketch
+from hopsketch.sources.sinks import write_table
 from hopsketch.sources.stored import StoredTable
 
 
@@ -74,22 +74,25 @@ def hash_table_for(adj: DataFrame, settings: EmbeddingSettings) -> DataFrame | N
 
 def embedding_rounds(adj: DataFrame, settings: EmbeddingSettings, edges: DataFrame | None = None,
                      hash_table: DataFrame | None = None, cut_lineage: bool = False):
-    """Yield ``(k, S_k)`` for k = 2 .. order."""
+    """Yield ``(k, S_k)`` for k = 2 .. order.
+
+    With ``cut_lineage`` every round is written once, for callers that use more than the last one.
+    """
     if edges is None:
         edges = default_edges(adj)
     if hash_table is None:
         hash_table = hash_table_for(adj, settings)
     if cut_lineage and hash_table is not None:
-        hash_table = hash_table.checkpoint()
+        hash_table = write_table(hash_table, "hash_values")
     sketches = low_order_embedding(adj, settings, hash_table)
     if cut_lineage:
-        sketches = sketches.checkpoint()
+        sketches = write_table(sketches, "rounds")
     yield 2, sketches
     for k in range(3, settings.order + 1):
         vectors = k_order_adjacency(adj, sketches, edges, settings.dim, settings.decay, settings.propagation)
         sketches = weighted_sketch(vectors, settings.dim, settings.slot_hash, hash_table=hash_table)
         if cut_lineage:
-            sketches = sketches.checkpoint()
+            sketches = write_table(sketches, "rounds")
         yield k, sketches
 
 

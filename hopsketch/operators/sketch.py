@@ -61,10 +61,9 @@ def weighted_sketch(cells: DataFrame, dim: int, slot_hash: SlotHash, key: str =
     dim = check_dim(dim)
     base = cells.select(F.col(key).alias("_key"), F.col(element).alias("element"),
                         checked_weight(weight).alias("weight")).where(F.col("weight") != 0)
-    hashed, hs = slot_hash.attach(base, dim, "element", hash_table)
+    hashed = slot_hash.attach(base, dim, "element", hash_table)
     if dim <= WIDE_LIMIT:
-        picks = [F.min(F.struct(score(h, F.col("weight")).alias("s"), F.col("element").alias("e")))["e"] for h in hs]
-        return hashed.groupBy("_key").agg(F.array(*picks).alias("sketch")).withColumnRenamed("_key", key)
+        return hashed.groupBy("_key").agg(slot_hash.lowest(dim).alias("sketch")).withColumnRenamed("_key", key)
     return _blocked_sketch(hashed, slot_hash, dim).withColumnRenamed("_key", key)
 
 

@@ -104,6 +104,11 @@ c2 AS (SELECT dst AS node, src AS element, weight FROM graph),
 SELECT node, list(element ORDER BY slot) AS sketch FROM s2 GROUP BY node"""
 
 
+def written_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of G, written once for jobs that read them several times."""
+    return sinks.write_table(cells(spark, folder), "graph_cells")
+
+
 def embed(spark: SparkSession, folder: str, settings: EmbeddingSettings) -> DataFrame:
     """Sketches of G at ``settings``.
 
@@ -111,9 +116,7 @@ def embed(spark: SparkSession, folder: str, settings: EmbeddingSettings) -> Data
     the propagation edges; they are written once, so the edge log is cleaned
     once rather than once per use.
     """
-    adj = cells(spark, folder)
-    if settings.order >= 3:
-        adj = sinks.write_table(adj, "graph_cells")
+    adj = written_cells(spark, folder) if settings.order >= 3 else cells(spark, folder)
     return node_embedding(adj, settings)
 
 

@@ -92,10 +92,10 @@ def sketch_jaccard_error(spark: SparkSession, folder: str) -> DataFrame:
     One 128-slot sketch per hash serves all lengths: slot j of a sketch does
     not depend on its length, so a shorter sketch is a prefix of a longer one.
     """
-    g = graph_jobs.graph(spark, folder)
+    g = sinks.write_table(graph_jobs.graph(spark, folder), "graph")
     cells = edge_log.adjacency(g)
     edges = edge_log.propagation_edges(g).withColumn("_edge", F.struct("src", "dst"))
-    exact = similarity.weighted_jaccard(edges, cells, key="_edge", a="src", b="dst")
+    exact = sinks.write_table(similarity.weighted_jaccard(edges, cells, key="_edge", a="src", b="dst"), "exact_jaccard")
     longest = max(JACCARD_DIMS)
     out = None
     for kind in (LCG1024, MD5):
@@ -172,11 +172,11 @@ def hub_similar_nodes(spark: SparkSession, folder: str) -> DataFrame:
     fewer than 20 such partners, the rest are the smallest sketched nodes it
     shares nothing with; they are among the 21 smallest sketched nodes overall.
     """
-    sk = published(spark, folder)
+    sk = sinks.write_table(published(spark, folder), "sketches")
     queries = sk.where(F.col("node").isin(*QUERY_NODES)).select(F.col("node").alias("query"), "sketch")
     q_long = F.broadcast(sketch_long(queries.withColumnRenamed("query", "node")).withColumnRenamed("node", "query"))
-    matches = (sketch_long(sk).join(q_long, ["slot", "element"]).where(F.col("node") != F.col("query"))
-               .groupBy("query", F.col("node").alias("neighbor")).agg(F.count(F.lit(1)).cast("int").alias("agreement")))
+    matches = sinks.write_table(sketch_long(sk).join(q_long, ["slot", "element"]).where(F.col("node") != F.col("query"))
+               .groupBy("query", F.col("node").alias("neighbor")).agg(F.count(F.lit(1)).cast("int").alias("agreement")), "matches")
     order = [F.col("agreement").desc(), F.col("neighbor").asc()]
     best = similarity.top_k(matches, "query", order, SEARCH_DEPTH, salt_of="neighbor").drop("rank")
     smallest = sk.select(F.col("node").alias("neighbor")).orderBy("neighbor").limit(SEARCH_DEPTH + 1)
@@ -312,12 +312,12 @@ def auc_from_scores(scored: DataFrame, group: list[str], score: str = "agreement
 
 def link_auc_by_setting(spark: SparkSession, folder: str) -> DataFrame:
     """AUC of slot agreement for labelled pairs, per order (2 to 4) and propagation mode."""
-    cells = graph_jobs.cells(spark, folder)
+    cells = graph_jobs.written_cells(spark, folder)
     pairs = node_pairs(spark, folder).where(F.col("linked").isNotNull())
     parts = None
     for mode in PROPAGATIONS:
         settings = EmbeddingSettings(order=4, dim=DIM, decay=0.2, hash_kind=MD5, seed=42, propagation=mode)
-        for k, sk in embedding_rounds(cells, settings):
+        for k, sk in embedding_rounds(cells, settings, cut_lineage=True):
             scored = similarity.pair_agreement(pairs, sk).where(F.col("agreement").isNotNull())
             part = scored.select(F.lit(k).cast("int").alias("order"), F.lit(mode).alias("propagation"),
                                  "agreement", "linked")
