@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hopsketch.functions.spread import spread_lookup
+
 LCG1024 = "lcg1024"
 MD5 = "md5"
 HASH_KINDS = (LCG1024, MD5)
@@ -89,10 +91,6 @@ def _lcg1024_text(slot: int) -> str:
     return f"(double(if({t} = 0, 1L, {t})) / {LCG_MODULUS}D)"
 
 
-#: Partitions that the cells of one element are spread over when they meet their hash values.
-SALTS = 8
-
-
 class SlotHash:
     """One hash family with its seed, able to score the cells of a table.
 
@@ -128,11 +126,8 @@ class SlotHash:
             return cells
         if table is None:
             table = self.element_table(cells, dim, element)
-        # A hub's element fills a large share of the cells, so it is split over SALTS partitions.
-        salted = table.withColumn("_hash_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        spread = F.pmod(F.xxhash64(*cells.columns), F.lit(SALTS)).cast("int")
-        return cells.join(salted, (F.col(element) == F.col("_hash_element")) & (spread == F.col("_hash_salt"))).drop(
-            "_hash_element", "_hash_salt")
+        # A hub's element fills a large share of the cells.
+        return spread_lookup(cells, element, table, "_hash_element")
 
     def lowest(self, dim: int) -> Column:
         """Per slot the element of lowest score among rows (element, weight) prepared by :meth:`attach`.
