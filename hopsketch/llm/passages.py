@@ -24,7 +24,8 @@ from hopsketch.sources.sinks import write_table
 
 SEED_WORDS = 8
 WINDOW = 16
-SEED_SCORE = 24
+#: More than the cost of moving on by WINDOW words in both texts, so neighbouring seeds of an exact repeat always chain.
+SEED_SCORE = 2 * WINDOW + 8
 #: Longest stretch, in words, that a chain crosses without a seed.
 GAP = 32
 #: Bytes fetched around a chain, in which its ends are extended.

@@ -131,6 +131,22 @@ def test_repeated_passages_are_found_and_cut(docs):
     assert left[12].split()[:80] == words(4, 80) and not set(BASE[105:165]) & set(left[12].split()) - set(words(4, 80) + words(5, 80))
 
 
+def planted(n: int, size: int, change=lambda rng, passage: passage):
+    """``n`` pairs of random texts that share a passage of ``size`` words; ``change`` edits the second copy."""
+    rng, rows = random.Random(size), []
+    fresh = lambda k: [f"w{rng.randrange(10**9)}" for _ in range(k)]
+    for k in range(n):
+        passage = fresh(size)
+        rows += [(2 * k, " ".join(fresh(60) + passage + fresh(60))),
+                 (2 * k + 1, " ".join(fresh(45) + change(rng, passage) + fresh(70)))]
+    return rows
+
+
+def test_every_exact_repeat_of_50_words_is_found(spark):
+    found = passages.repeated_passages(documents(spark, planted(600, 50))).collect()
+    assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(2 * k + 1, 2 * k, 50) for k in range(600)}
+
+
 def test_common_words_equal_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(20):
