@@ -1,13 +1,14 @@
-"""Repeated passages by collinear chaining of shared word k-mers.
+"""Repeated passages by chaining of shared word runs.
 
-1. Seeds: of every 16 consecutive 8-word runs the one with the lowest hash,
-   so texts that share 23 words in a row share a seed.
+1. Seeds: runs of 4 words whose lowest word hash stands first or last.  The
+   choice depends on the run alone, so an unchanged run is picked in both texts.
 2. Matches: each seed is matched with its first occurrence (lowest document
    id), never with all others, so a passage in n documents gives n matches.
-3. Chains: the matches of two documents that lie in the same order in both are
-   chained; gaps cost score, and a Fenwick tree finds the best predecessor.
-4. Alignment: each chain's words are fetched from both texts, its ends are
-   extended, and the longest common subsequence decides if it is a repeat.
+3. Chains: matches of two documents on one diagonal form stretches, and
+   stretches that lie in the same order in both texts are chained.
+4. Alignment: each chain's words and a margin are fetched from both texts.  The
+   stretches tell which words face each other, the best scoring parts are cut
+   out, and the longest common subsequence decides if a part is a repeat.
 """
 
 from __future__ import annotations
@@ -22,122 +23,126 @@ from hopsketch.llm.prefilter import likely_partners, split_by_partners
 from hopsketch.llm.texts import hash_words, slices, utf8, windows
 from hopsketch.sources.sinks import write_table
 
-SEED_WORDS = 8
-WINDOW = 16
-#: More than the cost of moving on by WINDOW words in both texts, so neighbouring seeds of an exact repeat always chain.
-SEED_SCORE = 2 * WINDOW + 8
+SEED_WORDS = 4
 #: Longest stretch, in words, that a chain crosses without a seed.
 GAP = 32
-#: Bytes fetched around a chain, in which its ends are extended.
-MARGIN = 600
-
-
-def _sliding(values: np.ndarray, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each WINDOW consecutive values."""
-    step = 1
-    while step < WINDOW:
-        values = pick(values[:-step], values[step:])
-        step *= 2
-    return values
+#: Words fetched on either side of a chain, in which its ends are extended.
+MARGIN = 96
+#: What a word without an equal partner costs, where an equal one scores 1.
+COST = 2
 
 
 def seed_places(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every seed; ``firsts`` holds the first word of each text."""
     runs = windows(words, SEED_WORDS)
-    if len(runs) < WINDOW:
-        return np.zeros(0, np.int64), runs[:0]
+    n = len(runs)
+    least = np.minimum.reduce([words[k:k + n] for k in range(SEED_WORDS)]) if n else runs
+    picked = (words[:n] == least) | (words[SEED_WORDS - 1:] == least) if n else np.zeros(0, bool)
     crossing = (firsts[1:-1, None] - np.arange(1, SEED_WORDS)).ravel()
-    runs[crossing[(crossing >= 0) & (crossing < len(runs))]] = np.uint64(2**64 - 1)
-    least = _sliding(runs, np.minimum)
-    padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), least, np.zeros(WINDOW - 1, np.uint64)])
-    places = np.flatnonzero((_sliding(padded, np.maximum) == runs) & (runs < np.uint64(2**64 - 1)))
+    picked[crossing[(crossing >= 0) & (crossing < n)]] = False
+    places = np.flatnonzero(picked)
     return places, runs[places]
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        data, offsets = utf8(batch.column("text"))
-        words, starts, firsts = hash_words(data, offsets, lower=True)
+        words, _, firsts = hash_words(*utf8(batch.column("text")), lower=True)
         places, hashes = seed_places(words, firsts)
         row = np.searchsorted(firsts, places, "right") - 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(row)),
-             pa.array((places - firsts[row]).astype(np.int32)), pa.array((starts[places] - offsets[row]).astype(np.int32))],
-            ["seed", "doc_id", "word", "byte"])
+             pa.array((places - firsts[row]).astype(np.int32))], ["run", "doc_id", "word"])
+
+
+def _first_matches(runs: DataFrame) -> DataFrame:
+    """``doc_id``, ``from_id``, ``word``, ``from_word``: each of ``runs`` (run, doc_id, word) with its first occurrence."""
+    first = (runs.groupBy("run").agg(F.min(F.struct("doc_id", "word")).alias("f"), F.max("doc_id").alias("to"))
+             .where("to > f.doc_id").select("run", F.col("f.doc_id").alias("from_id"), F.col("f.word").alias("from_word")))
+    return runs.join(first, "run").where("doc_id > from_id").select("doc_id", "from_id", "word", "from_word")
 
 
-def chain(x: np.ndarray, y: np.ndarray) -> list[list[int]]:
-    """Collinear chains of the matches (x[i], y[i]), best first; ``x`` doesn't fall.
+def chain(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
+    """Chains of the matches (x[i], y[i]), best first, as stretches (first x, last x, y - x).
 
-    A chain scores SEED_SCORE per match less the words it moves on in either
-    text.  With that linear cost, the best predecessor is a prefix maximum
-    over y, which the Fenwick tree keeps.
+    A stretch holds the matches of one diagonal that lie at most GAP words
+    apart.  It scores its words, and a change of diagonal costs the words
+    skipped.  A word has few matches, so few stretches are near enough to be
+    predecessors.
     """
-    order = np.lexsort((-y, x))
-    ranks = (np.unique(y, return_inverse=True)[1] + 1).tolist()
-    along = (x + y).tolist()
-    size = max(ranks)
-    tree: list[tuple[int, int]] = [(-1 << 60, -1)] * (size + 1)
-    score, back = [0] * len(x), [-1] * len(x)
-    for i in order.tolist():
-        best, k = (-1 << 60, -1), ranks[i] - 1
-        while k:
-            best = max(best, tree[k])
-            k &= k - 1
-        gain = best[0] - along[i]
-        score[i], back[i] = (SEED_SCORE + gain, best[1]) if gain > 0 else (SEED_SCORE, -1)
-        mine, k = (score[i] + along[i], i), ranks[i]
-        while k <= size:
-            if tree[k] < mine:
-                tree[k] = mine
-            k += k & -k
-    used, chains = [False] * len(x), []
-    for i in sorted(range(len(x)), key=score.__getitem__, reverse=True):
+    order = np.lexsort((x, y - x))
+    x, d = x[order], (y - x)[order]
+    cuts = np.flatnonzero((np.diff(d) != 0) | (np.diff(x) > GAP)) + 1
+    firsts, lasts = np.append(0, cuts), np.append(cuts, len(x)) - 1
+    order = np.argsort(x[firsts], kind="stable")
+    parts = list(zip(x[firsts][order].tolist(), x[lasts][order].tolist(), d[firsts][order].tolist()))
+    score, back, near = [], [-1] * len(parts), []
+    for i, (low, high, shift) in enumerate(parts):
+        near = [j for j in near if parts[j][1] >= low - GAP]
+        best = 0
+        for j in near:
+            _, end, other = parts[j]
+            if end < low and 0 < low + shift - end - other <= GAP and score[j] - abs(shift - other) > best:
+                best, back[i] = score[j] - abs(shift - other), j
+        score.append(best + high - low + SEED_WORDS)
+        near.append(i)
+    used, chains = [False] * len(parts), []
+    for i in sorted(range(len(parts)), key=score.__getitem__, reverse=True):
         path = []
         while i >= 0 and not used[i]:
             used[i] = True
-            if path and max(x[path[-1]] - x[i], y[path[-1]] - y[i]) > GAP:
-                chains.append(path[::-1])
-                path = []
-            path.append(i)
+            path.append(parts[i])
             i = back[i]
-        if path:
+        if len(path) > 1 or path and path[0][0] < path[0][1]:
             chains.append(path[::-1])
-    return [c for c in chains if len(c) > 1]
+    return chains
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "from_id", "first", "last", "from_first", "from_last"]
-    rows: list[tuple] = []
+    """Chains of rows that come sorted by pair of documents and word."""
+    held: list[np.ndarray] = []
+
+    def out(rows: np.ndarray) -> pa.RecordBatch:
+        a, b, x, y = rows
+        # A match without another one of its pair nearby can't be in a chain.
+        close = (a[1:] == a[:-1]) & (b[1:] == b[:-1]) & (x[1:] - x[:-1] <= GAP)
+        kept = np.append(close, False) | np.append(False, close) if len(a) else np.zeros(0, bool)
+        a, b, x, y = rows[:, kept]
+        cuts = np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (x[1:] - x[:-1] > GAP)) + 1
+        found = [(a[p], b[p], c[0][0], c[-1][1], c[0][0] + c[0][2], c[-1][1] + c[-1][2], [v for part in c for v in part])
+                 for p, q in zip([0, *cuts], [*cuts, len(a)]) if p < q for c in chain(x[p:q], y[p:q])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[k] for r in found], pa.list_(pa.int64()) if k == 6 else pa.int64()) for k in range(7)],
+            ["doc_id", "from_id", "first", "last", "from_first", "from_last", "parts"])
 
-    def close(table: pa.Table) -> None:
-        x, y, bx, by = (table[c].to_numpy() for c in ("word", "from_word", "byte", "from_byte"))
-        pair = table["doc_id"][0].as_py(), table["from_id"][0].as_py()
-        rows.extend((*pair, bx[c[0]], bx[c[-1]], by[c[0]], by[c[-1]]) for c in chain(x.astype(int), y.astype(int)))
-
-    def out() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)], names)
-
-    held: list[pa.RecordBatch] = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        a, b = (batch.column(c).to_numpy() for c in ("doc_id", "from_id"))
-        cuts = [0, *(np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1), len(a)]
-        if held and (held[-1].column("doc_id")[-1].as_py(), held[-1].column("from_id")[-1].as_py()) != (a[0], b[0]):
-            close(pa.Table.from_batches(held))
-            held = []
-        for p, q in zip(cuts[:-1], cuts[1:]):
-            held.append(batch.slice(p, q - p))
-            if q < len(a):
-                if held[1:] or q - p > 1:
-                    close(pa.Table.from_batches(held))
+        if batch.num_rows:
+            rows = np.array([batch.column(c).to_numpy() for c in ("doc_id", "from_id", "word", "from_word")], np.int64)
+            if held and (held[-1][:2, -1] != rows[:2, 0]).any():
+                yield out(np.concatenate(held, axis=1))
                 held = []
-        yield out()
-        rows.clear()
+            last = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(axis=0))
+            if len(last):
+                yield out(np.concatenate([*held, rows[:, :last[-1] + 1]], axis=1))
+                held, rows = [], rows[:, last[-1] + 1:]
+            held.append(rows)
     if held:
-        close(pa.Table.from_batches(held))
-    yield out()
+        yield out(np.concatenate(held, axis=1))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words from ``first`` to ``last`` of each span, with MARGIN more on either side."""
+    for batch in slices(batches):
+        data, offsets = utf8(batch.column("text"))
+        _, starts, heads = hash_words(data, offsets)
+        rows, raw = [], data.tobytes()
+        for i, (doc_id, spans) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("spans").to_pylist())):
+            own = np.append(starts[heads[i]:heads[i + 1]], offsets[i + 1])
+            for span in spans:
+                low, high = max(0, span["first"] - MARGIN), min(len(own) - 1, span["last"] + SEED_WORDS + MARGIN)
+                if low < high:
+                    rows.append((doc_id, span["first"], span["last"], low, own[low] - offsets[i], raw[own[low]:own[high]]))
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary() if k == 5 else pa.int64()) for k in range(6)],
+                                         ["doc_id", "first", "last", "low", "start", "passage"])
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -155,41 +160,73 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _extension(a: np.ndarray, b: np.ndarray) -> int:
-    """Words by which a match goes on: the best sum of 1 per equal and -3 per other word."""
-    n = min(len(a), len(b))
-    if not n:
-        return 0
-    total = np.cumsum(np.where(a[:n] == b[:n], 1, -3))
-    return int(total.argmax()) + 1 if total.max() > 0 else 0
+def common_parts(a: np.ndarray, b: np.ndarray, parts: list[tuple[int, int, int]], min_words: int,
+                 percent: int) -> list[tuple[int, int, int]]:
+    """(first word, end, equal words) of the parts of ``a`` that ``b`` repeats; ``parts`` is a chain."""
+    n = len(a)
+
+    def equal(shift: int) -> np.ndarray:
+        same, low, high = np.zeros(n, bool), max(0, -shift), min(n, len(b) - shift)
+        if low < high:
+            same[low:high] = a[low:high] == b[low + shift:high + shift]
+        return same
+
+    shift = np.full(n, parts[0][2])
+    same, skipped = equal(parts[0][2]), np.zeros(n + 1, np.int64)
+    for (_, end, old), (begin, _, new) in zip(parts[:-1], parts[1:]):
+        if new == old or begin >= n:
+            continue
+        # The diagonal changes where most words between the two stretches find a partner.
+        fresh, back = equal(new), max(0, old - new)
+        before = np.cumsum(np.append(0, same[end:begin - back]))
+        after = np.cumsum(np.append(0, fresh[end + back:begin]))
+        at = end + int((before - after).argmax())
+        same[at:at + back], same[at + back:], shift[at:] = False, fresh[at + back:], new
+        skipped[at] = max(0, new - old)
+    total = np.append(0, np.cumsum(np.where(same, 1, -COST)))
+    jumps = COST * np.append(0, np.cumsum(skipped))
+    ends, begins = total - jumps[:-1], total - jumps[1:]
+    found, open_parts = [], [(0, n)]
+    while open_parts:
+        low, high = open_parts.pop()
+        if high - low < min_words:
+            continue
+        gain = ends[low + 1:high + 1] - np.minimum.accumulate(begins[low:high])
+        q = low + 1 + int(gain.argmax())
+        p = low + int(begins[low:q].argmin())
+        if gain[q - low - 1] <= 0:
+            continue
+        open_parts += [(low, p), (q, high)]
+        if q - p >= min_words:
+            x, y = a[p:q], b[p + shift[p]:q + shift[q - 1]]
+            count = common_words(x, y)
+            if 100 * count >= percent * max(len(x), len(y)):
+                found.append((p, q, count))
+            else:  # too much between two good parts: leave out what costs most
+                fall = np.maximum.accumulate(ends[p:q]) - ends[p:q]
+                v = p + int(fall.argmax())
+                u = p + int(ends[p:v + 1].argmax())
+                if p < u < v < q:
+                    open_parts += [(p, u), (v, q)]
+    return found
 
 
 def _align(min_words: int, percent: int):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "passage"):
-            sides = []
-            for text, first, last, start, size in (
-                    ("passage", "first", "last", "start", "size"),
-                    ("from_passage", "from_first", "from_last", "from_start", "from_size")):
-                data, offsets = utf8(batch.column(text))
-                words, starts, heads = hash_words(data, offsets, lower=True)
-                shift = batch.column(start).to_numpy() - offsets[:-1]
-                # The first and last word may be cut off, unless the text begins or ends there.
-                low = heads[:-1] + (batch.column(start).to_numpy() > 0)
-                high = heads[1:] - (np.diff(offsets) == batch.column(size).to_numpy())
-                at = [np.searchsorted(starts, batch.column(c).to_numpy() - shift) for c in (first, last)]
-                sides.append((words, np.append(starts, len(data)), low, high, shift, *at))
+            data, offsets = utf8(batch.column("passage"))
+            words, starts, heads = hash_words(data, offsets, lower=True)
+            others, _, from_heads = hash_words(*utf8(batch.column("from_passage")), lower=True)
+            ids, from_ids, lows, from_lows, at = (
+                batch.column(c).to_pylist() for c in ("doc_id", "from_id", "low", "from_low", "start"))
             rows = []
-            for i in range(batch.num_rows):
-                (w, s, low, high, shift, a, b), (v, _, from_low, from_high, _, c, d) = sides
-                left = _extension(w[low[i]:a[i]][::-1], v[from_low[i]:c[i]][::-1])
-                right = _extension(w[b[i]:high[i]], v[d[i]:from_high[i]])
-                x, y = w[a[i] - left:b[i] + right], v[c[i] - left:d[i] + right]
-                if len(x) >= min_words:
-                    same = common_words(x, y)
-                    if 100 * same >= percent * max(len(x), len(y)):
-                        rows.append((batch.column("doc_id")[i].as_py(), int(s[a[i] - left] + shift[i]),
-                                     int(s[b[i] + right] + shift[i]), len(x), batch.column("from_id")[i].as_py(), same))
+            for i, flat in enumerate(batch.column("parts").to_pylist()):
+                move = lows[i] - from_lows[i]
+                parts = [(x - lows[i], z - lows[i], d + move) for x, z, d in zip(flat[::3], flat[1::3], flat[2::3])]
+                own = np.append(starts[heads[i]:heads[i + 1]], offsets[i + 1]) - offsets[i] + at[i]
+                for p, q, same in common_parts(words[heads[i]:heads[i + 1]], others[from_heads[i]:from_heads[i + 1]],
+                                               parts, min_words, percent):
+                    rows.append((ids[i], own[p], own[q], q - p, from_ids[i], same))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
                                              ["doc_id", "start", "end", "n_words", "from_id", "n_equal"])
 
@@ -208,28 +245,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
     without an id, have none.  Of rows that repeat an id, each is searched.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    seeds = write_table(texts.mapInArrow(_seeds, "seed long, doc_id long, word int, byte int"), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "word", "byte")).alias("f"), F.max("doc_id").alias("to"))
-             .where("to > f.doc_id").select("seed", F.col("f.doc_id").alias("from_id"), F.col("f.word").alias("from_word"),
-                                            F.col("f.byte").alias("from_byte")))
-    matches = (seeds.join(first, "seed").where("doc_id > from_id").drop("seed").repartition("doc_id")
-               .sortWithinPartitions("doc_id", "from_id", "word", "from_word"))
-    chains = matches.mapInArrow(
-        _chains, "doc_id long, from_id long, first long, last long, from_first long, from_last long")
+    matches = _first_matches(write_table(texts.mapInArrow(_seeds, "run long, doc_id long, word int"), "seeds"))
     chains = write_table(
-        chains.withColumns({"start": F.greatest(F.col("first") - MARGIN, F.lit(0)),
-                            "from_start": F.greatest(F.col("from_first") - MARGIN, F.lit(0))})
-        .withColumns({"size": F.col("last") - F.col("start") + MARGIN,
-                      "from_size": F.col("from_last") - F.col("from_start") + MARGIN}), "chains")
-    source = [F.col("from_" + c).alias(c) for c in ("start", "size")]
-    wanted = chains.select("doc_id", "start", "size").union(chains.select("from_id", *source)).distinct()
-    cut = F.expr("substring(cast(text as binary), cast(start + 1 as int), cast(size as int))")
-    found = write_table(likely_partners(texts, wanted, "doc_id").join(wanted, "doc_id").select("doc_id", "start", "size", cut.alias("passage")), "chain_texts")
-    pair = (chains.join(found, ["doc_id", "start", "size"])
-            .join(found.select(*[F.col(c).alias("from_" + c) for c in ("start", "size", "passage")],
-                               F.col("doc_id").alias("from_id")), ["from_id", "from_start", "from_size"]))
+        matches.repartition("doc_id").sortWithinPartitions("doc_id", "from_id", "word", "from_word").mapInArrow(
+            _chains, "doc_id long, from_id long, first long, last long, from_first long, from_last long, parts array<long>"),
+        "chains")
+    wanted = chains.select("doc_id", "first", "last").union(chains.select("from_id", "from_first", "from_last"))
+    spans = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    found = write_table(likely_partners(texts, wanted, "doc_id").join(spans, "doc_id").mapInArrow(
+        _cut, "doc_id long, first long, last long, low long, start long, passage binary"), "chain_texts")
+    pair = (chains.join(found, ["doc_id", "first", "last"])
+            .join(found.select(*[F.col(c).alias("from_" + c) for c in ("first", "last", "low", "passage")],
+                               F.col("doc_id").alias("from_id")), ["from_id", "from_first", "from_last"]))
     return pair.mapInArrow(_align(min_words, percent),
-                           "doc_id long, start long, end long, n_words long, from_id long, n_equal long")
+                           "doc_id long, start long, end long, n_words long, from_id long, n_equal long").distinct()
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -147,6 +147,16 @@ def test_every_exact_repeat_of_50_words_is_found(spark):
     assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(2 * k + 1, 2 * k, 50) for k in range(600)}
 
 
+@pytest.mark.parametrize("equal, least", [(95, 0.99), (90, 0.98), (85, 0.9)])
+def test_changed_passages_are_found(spark, equal, least):
+    def change(rng, passage):
+        changed = set(rng.sample(range(len(passage)), len(passage) * (100 - equal) // 100))
+        return [f"x{rng.randrange(10**9)}" if k in changed else w for k, w in enumerate(passage)]
+
+    found = passages.repeated_passages(documents(spark, planted(300, 100, change))).collect()
+    assert len({r.doc_id for r in found}) >= least * 300 and all(r.from_id == r.doc_id - 1 for r in found)
+
+
 def test_common_words_equal_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(20):
