@@ -157,6 +157,12 @@ def test_changed_passages_are_found(spark, equal, least):
     assert len({r.doc_id for r in found}) >= least * 300 and all(r.from_id == r.doc_id - 1 for r in found)
 
 
+def test_passages_of_long_words_are_found_whole(spark):
+    long = [(i, re.sub(r"(\w+)", r"\1" + "z" * 60, text)) for i, text in planted(50, 50)]
+    found = passages.repeated_passages(documents(spark, long)).collect()
+    assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(2 * k + 1, 2 * k, 50) for k in range(50)}
+
+
 def test_common_words_equal_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(20):
