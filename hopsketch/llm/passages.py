@@ -4,6 +4,7 @@
    choice depends on the run alone, so an unchanged run is picked in both texts.
 2. Matches: each seed is matched with its first occurrence (lowest document
    id), never with all others, so a passage in n documents gives n matches.
+   So is each run as long as the shortest passage, which finds every exact repeat.
 3. Chains: matches of two documents on one diagonal form stretches, and
    stretches that lie in the same order in both texts are chained.
 4. Alignment: each chain's words and a margin are fetched from both texts.  The
@@ -61,6 +62,75 @@ def _first_matches(runs: DataFrame) -> DataFrame:
     return runs.join(first, "run").where("doc_id > from_id").select("doc_id", "from_id", "word", "from_word")
 
 
+def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of each ``size`` consecutive values; ``size`` is a power of two."""
+    step = 1
+    while step < size:
+        values = np.minimum(values[:-step], values[step:])
+        step *= 2
+    return values
+
+
+def _long_runs(min_words: int, window: int):
+    """Functions that give the anchors of all runs of ``min_words`` words, and the runs themselves."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, _, firsts = hash_words(*utf8(batch.column("text")), lower=True)
+            n = max(0, len(words) - min_words + 1)
+            least = _sliding_min(windows(words, min_words - window + 1), window)[:n] if n else words[:0]
+            row = np.searchsorted(firsts, np.arange(n), "right") - 1
+            whole = np.arange(n) + min_words <= firsts[row + 1]
+            least, row, word = least[whole], row[whole], (np.arange(n) - firsts[row])[whole]
+            heads = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (row[1:] != row[:-1]))) if len(row) else row
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(least[heads].view(np.int64)), batch.column("doc_id").take(pa.array(row[heads])),
+                 pa.array(word[heads].astype(np.int32)), pa.array(np.diff(heads, append=len(row)).astype(np.int32))],
+                ["anchor", "doc_id", "word", "n"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, _, firsts = hash_words(*utf8(batch.column("text")), lower=True)
+            hashes, wanted = windows(words, min_words), np.zeros(len(words) + 1, np.int32)
+            spans = batch.column("spans")
+            row = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+            low, n = (spans.flatten().field(c).to_numpy() for c in ("word", "n"))
+            last = firsts[row + 1] - min_words + 1
+            np.add.at(wanted, np.clip(firsts[row] + low, 0, np.maximum(last, 0)), 1)
+            np.add.at(wanted, np.clip(firsts[row] + low + n, 0, np.maximum(last, 0)), -1)
+            places = np.flatnonzero(np.cumsum(wanted)[:len(hashes)] > 0)
+            row = np.searchsorted(firsts, places, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[places].view(np.int64)), batch.column("doc_id").take(pa.array(row)),
+                 pa.array((places - firsts[row]).astype(np.int32))], ["run", "doc_id", "word"])
+
+    return anchors, runs
+
+
+def _exact_matches(texts: DataFrame, min_words: int) -> DataFrame:
+    """Matches along every run of ``min_words`` words that an earlier document has, with the run's first occurrence.
+
+    Seeds alone would miss a repeat that is made of phrases which each occur
+    earlier elsewhere.  Only runs whose anchor, the part with the lowest hash,
+    is in several documents are compared.
+    """
+    window = 1 << (max(1, 2 * min_words // 3).bit_length() - 1)
+    anchors, runs = _long_runs(min_words, window)
+    found = write_table(texts.mapInArrow(anchors, "anchor long, doc_id long, word int, n int"), "anchors")
+    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    spans = write_table(found.join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.struct("word", "n")).alias("spans")), "shared_spans")
+    keyed = write_table(likely_partners(texts, spans, "doc_id").join(spans, "doc_id").mapInArrow(
+        runs, "run long, doc_id long, word int"), "long_runs")
+    # Runs of one diagonal that start within a window overlap, so the first and the last stand for all.
+    ends = _first_matches(keyed).groupBy(
+        "doc_id", "from_id", (F.col("from_word") - F.col("word")).alias("shift"), F.expr(f"word div {window}")).agg(
+        F.min("word").alias("low"), (F.max("word") + max(0, min_words - SEED_WORDS)).alias("high"))
+    word = F.explode(F.array_union(F.sequence("low", "high", F.lit(GAP // 2)), F.array("high")))
+    return ends.select("doc_id", "from_id", "shift", word.alias("word")).selectExpr(
+        "doc_id", "from_id", "word", "word + shift as from_word")
+
+
 def chain(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """Chains of the matches (x[i], y[i]), best first, as stretches (first x, last x, y - x).
 
@@ -245,7 +315,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80) -
     without an id, have none.  Of rows that repeat an id, each is searched.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    matches = _first_matches(write_table(texts.mapInArrow(_seeds, "run long, doc_id long, word int"), "seeds"))
+    seeds = write_table(texts.mapInArrow(_seeds, "run long, doc_id long, word int"), "seeds")
+    matches = _first_matches(seeds).unionByName(_exact_matches(texts, min_words))
     chains = write_table(
         matches.repartition("doc_id").sortWithinPartitions("doc_id", "from_id", "word", "from_word").mapInArrow(
             _chains, "doc_id long, from_id long, first long, last long, from_first long, from_last long, parts array<long>"),

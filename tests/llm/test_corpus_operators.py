@@ -163,6 +163,16 @@ def test_passages_of_long_words_are_found_whole(spark):
     assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(2 * k + 1, 2 * k, 50) for k in range(50)}
 
 
+def test_repeats_made_of_known_phrases_are_found(spark):
+    rng, rows = random.Random(5), []
+    fresh = lambda k: [f"w{rng.randrange(10**9)}" for _ in range(k)]
+    for k in range(0, 400, 4):
+        one, two = fresh(40), fresh(40)
+        rows += [(k + i, " ".join(fresh(30) + part + fresh(30))) for i, part in enumerate((one, two, one + two, one + two))]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(k + 3, k + 2, 80) for k in range(0, 400, 4)}
+
+
 def test_common_words_equal_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(20):
