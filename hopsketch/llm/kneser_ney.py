@@ -1,12 +1,14 @@
-"""Perplexity by an interpolated modified Kneser-Ney model of characters.
-
-The model counts the four-character sequences of trusted texts, per language,
-and keeps a probability for each sequence met and a back-off weight for each
-context.  Documents are dealt into blocks; each block asks once for every
-distinct sequence it holds.  The requests meet the model in a join sharded by
-sequence, and each block gets its answers back.
-A document is kept if its perplexity is at most a high quantile of the trusted
-texts in its language.
+"""Perplexity by an interpolated modified Kneser-Ney model of words, which spells unknown words.
+
+The model counts the three-word sequences of trusted texts, per language, so it
+knows which words follow each other.  Below single words it falls back on the
+four-character sequences of the same texts.  It keeps a probability for each
+sequence met and a back-off weight for each context.  Documents are dealt into
+blocks; each block asks once for every distinct sequence it holds.  The
+requests meet the model in a join sharded by sequence, and each block gets its
+answers back.
+A document is kept if its perplexity is at most a high quantile of trusted
+texts in its language that the model has not learnt from.
 """
 
 from __future__ import annotations
@@ -18,11 +20,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hopsketch.llm.texts import slices
+from hopsketch.llm.prefilter import likely_partners
+from hopsketch.llm.texts import SEPARATORS, hash_words, mix, slices, utf8
 from hopsketch.sources.sinks import write_table
 
 ORDER = 4
+WORD_ORDER = 3
+#: What is asked of the word model; an answer's kind is 20 + n for n words and 30 + n for their context.
+WORDS = 20
 START, END = "\x02", "\x03"
+#: One in so many trusted texts is held out to set the limit, in languages with at least FEW of them.
+HELD_OUT = 10
+FEW = 20
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 16 << 20
 #: A dense table of at most so many cells replaces sorting.
@@ -63,6 +72,48 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return keys.view(np.int64), place, np.cumsum(sizes - ORDER + 1)
 
 
+def word_sequences(texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray]:
+    """Per word the keys of its sequences of 1 to 3 words and of their contexts, its first unit and the unit that ends it.
+
+    The separator or end mark after a word belongs to it.  Units count as in ``sequences``; key 0 stands before a text.
+    """
+    parts = [(t or "") + END for t in texts]
+    units = np.frombuffer("".join(parts).encode("utf-16-le"), np.uint16)
+    ends = np.cumsum([len(x) if x.isascii() else len(x.encode("utf-16-le")) // 2 for x in parts]) - 1
+    apart = np.isin(units, SEPARATORS)
+    apart[ends] = True
+    edge = np.diff(np.concatenate([[True], apart]).astype(np.int8))
+    first, last = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
+    words, _, heads = hash_words(*utf8(pa.array(texts, pa.string())))
+    one = mix(words ^ mix(units[last].astype(np.uint64) + np.uint64(1)))
+    heads = heads[:-1][np.diff(heads) > 0]
+
+    def before(keys: np.ndarray) -> np.ndarray:
+        keys = np.roll(keys, 1)
+        keys[heads] = 0
+        return keys
+
+    grams, contexts = [one], [one * np.uint64(0)]
+    for order in range(2, WORD_ORDER + 1):
+        contexts.append(before(grams[-1]))
+        grams.append(mix(mix(contexts[-1] + np.uint64(order)) ^ one))
+    return [g.view(np.int64) for g in grams], [c.view(np.int64) for c in contexts], first, last
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's three-word sequence and what the shorter ones need."""
+    for batch in slices(batches):
+        langs = np.array(batch.column("lang").to_pylist(), object)
+        texts = np.array(batch.column("text").to_pylist(), object)
+        for lang in set(langs):
+            (one, two, three), (_, middle, context), _, _ = word_sequences(list(texts[langs == lang]))
+            found, at, n = np.unique(three, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found), pa.string()), *[pa.array(v) for v in (
+                    found, context[at], two[at], middle[at], one[at], n)]],
+                ["lang", "gram", "context", "two", "middle", "one", "n"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         langs = np.array(batch.column("lang").to_pylist(), object)
@@ -111,13 +162,14 @@ def _open(bundles: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct requests per block and language; rows come sorted by block."""
     held: dict[tuple[int, str], np.ndarray] = {}
+    words: dict[tuple[int, str], np.ndarray] = {}
 
     def out(key: tuple[int, str]) -> Iterator[pa.RecordBatch]:
-        for kind, keys in _lookups(held.pop(key)):
+        for kind, keys in [*_lookups(held.pop(key)), (WORDS, words.pop(key))]:
             keys = np.unique(keys)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([key[0]] * len(keys), pa.int32()), pa.array([key[1]] * len(keys), pa.string()),
-                 pa.array([kind] * len(keys), pa.int32()), pa.array(keys)], ["block", "lang", "kind", "gram"])
+                 pa.array([kind] * len(keys), pa.int32()), pa.array(keys)], ["block", "lang", "asked", "gram"])
 
     for batch in batches:
         for k, block in enumerate(batch.column("block").to_pylist()):
@@ -126,8 +178,10 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(_open(batch.column("rows").slice(k, 1))):
                 langs, texts = (np.array(part.column(c).to_pylist(), object) for c in ("lang", "text"))
                 for lang in set(langs):
-                    grams = sequences(list(texts[langs == lang]))[0]
-                    held[block, lang] = np.union1d(held[block, lang], grams) if (block, lang) in held else grams
+                    own = list(texts[langs == lang])
+                    found, contexts, _, _ = word_sequences(own)
+                    for known, grams in ((held, sequences(own)[0]), (words, np.unique(np.concatenate([*found, *contexts])))):
+                        known[block, lang] = np.union1d(known[block, lang], grams) if (block, lang) in known else grams
     for key in list(held):
         yield from out(key)
 
@@ -137,6 +191,41 @@ def _tail(gram: Column, order: int) -> Column:
     return gram.bitwiseAND(F.lit((1 << 16 * order) - 1)) if order < ORDER else gram
 
 
+def _discounted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The contexts of ``rows`` (lang, context, gram, n) with their back-off weight ``back``, and the rows with both
+    ``back`` and ``part``, the share of their context that is left after the discount."""
+    seen = rows.groupBy("lang").agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"s{k}") for k in (1, 2, 3, 4)])
+    y = F.col("s1") / F.nullif(F.col("s1") + 2 * F.col("s2"), F.lit(0))
+    for k in (1, 2, 3):  # few counts leave a discount undefined: half of its largest value then
+        d = k - (k + 1) * y * F.col(f"s{k + 1}") / F.nullif(F.col(f"s{k}"), F.lit(0))
+        seen = seen.withColumn(f"d{k}", F.when((d > 0) & (d < k), d).otherwise(k / 2))
+    contexts = rows.groupBy("lang", "context").agg(
+        F.sum("n").alias("total"), *[F.count(F.when(F.least("n", F.lit(3)) == k, 1)).alias(f"c{k}") for k in (1, 2, 3)])
+    back = sum(F.col(f"d{k}") * F.col(f"c{k}") for k in (1, 2, 3)) / F.col("total")
+    contexts = write_table(contexts.join(seen, "lang").select("lang", "context", "total", "d1", "d2", "d3",
+                                                              back.alias("back")), "contexts")
+    less = F.element_at(F.array("d1", "d2", "d3"), F.least("n", F.lit(3)).cast("int"))
+    return contexts, rows.join(contexts, ["lang", "context"]).withColumn("part", (F.col("n") - less) / F.col("total"))
+
+
+def train_words(counts: DataFrame) -> DataFrame:
+    """``lang``, ``kind``, ``gram``, ``value`` of the word model from the counts of ``_count_words``.
+
+    A word's probability is its part in each context plus the context's back-off weight times that of the next shorter one.
+    """
+    three = write_table(counts.groupBy("lang", "gram", "context", "two", "middle", "one").agg(F.sum("n").alias("n")), "word_counts")
+    two = write_table(three.groupBy("lang", F.col("two").alias("gram"), F.col("middle").alias("context"), "one").agg(
+        F.count(F.lit(1)).alias("n")), "word_counts")
+    one = write_table(two.groupBy("lang", F.col("one").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+                      .withColumn("context", F.lit(0).cast("long")), "word_counts")
+    model = []
+    for order, own in enumerate((one, two, three), 1):
+        contexts, rows = _discounted(own.select("lang", "gram", "context", "n"))
+        model += [contexts.select("lang", F.lit(30 + order).alias("kind"), F.col("context").alias("gram"), F.col("back").alias("value")),
+                  rows.select("lang", F.lit(20 + order).alias("kind"), "gram", F.col("part").alias("value"))]
+    return reduce(DataFrame.unionByName, model)
+
+
 def train_model(counts: DataFrame) -> DataFrame:
     """``lang``, ``kind``, ``gram``, ``value`` (see ``_lookups``) from the counts (lang, gram, n) of trusted texts.
 
@@ -150,27 +239,16 @@ def train_model(counts: DataFrame) -> DataFrame:
                                  .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n")), "sequence_counts")
     lower, model = None, []
     for order in range(1, ORDER + 1):
-        seen = own[order].groupBy("lang").agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"s{k}") for k in (1, 2, 3, 4)])
-        y = F.col("s1") / F.nullif(F.col("s1") + 2 * F.col("s2"), F.lit(0))
-        for k in (1, 2, 3):  # few counts leave a discount undefined: half of its largest value then
-            d = k - (k + 1) * y * F.col(f"s{k + 1}") / F.nullif(F.col(f"s{k}"), F.lit(0))
-            seen = seen.withColumn(f"d{k}", F.when((d > 0) & (d < k), d).otherwise(k / 2))
         context = F.shiftrightunsigned("gram", 16) if order > 1 else F.lit(0).cast("long")
         rows = own[order].withColumn("context", context)
-        contexts = rows.groupBy("lang", "context").agg(
-            F.sum("n").alias("total"), *[F.count(F.when(F.least("n", F.lit(3)) == k, 1)).alias(f"c{k}") for k in (1, 2, 3)])
-        back = sum(F.col(f"d{k}") * F.col(f"c{k}") for k in (1, 2, 3)) / F.col("total")
-        contexts = write_table(contexts.join(seen, "lang").select("lang", "context", "total", "d1", "d2", "d3",
-                                                                  back.alias("back")), "contexts")
-        rows = rows.join(contexts, ["lang", "context"])
+        contexts, rows = _discounted(rows)
         if lower is None:
             shorter = F.lit(1 / (1 << 16))
         else:
             rows = rows.withColumn("tail", _tail(F.col("gram"), order - 1)).join(
                 lower.select("lang", F.col("gram").alias("tail"), F.col("value").alias("shorter")), ["lang", "tail"])
             shorter = F.col("shorter")
-        less = F.element_at(F.array("d1", "d2", "d3"), F.least("n", F.lit(3)).cast("int"))
-        p = (F.col("n") - less) / F.col("total") + F.col("back") * shorter
+        p = F.col("part") + F.col("back") * shorter
         lower = write_table(rows.select("lang", F.lit(order).alias("kind"), "gram", p.alias("value")), "probabilities")
         model += [contexts.select("lang", F.lit(10 + order).alias("kind"), F.col("context").alias("gram"),
                                   F.col("back").alias("value")), lower]
@@ -182,7 +260,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     langs, kinds, keys, values = (answers[c].to_numpy(zero_copy_only=False) for c in ("lang", "kind", "gram", "value"))
     known = {}
     for lang in set(langs):
-        for kind in range(1, 11 + ORDER):
+        for kind in set(kinds[langs == lang]):
             own = np.flatnonzero((langs == lang) & (kinds == kind))
             own = own[np.argsort(keys[own])]
             known[lang, kind] = keys[own], values[own]
@@ -196,6 +274,28 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
                 p = np.where(own[at] == wanted, value[at] * (p if kind > 10 else 1), p)
         return np.log(p)
 
+    def values_of(lang: str, kind: int, wanted: np.ndarray, other: float) -> np.ndarray:
+        own, value = known.get((lang, kind), (keys[:0], values[:0]))
+        if not len(own):
+            return np.full(len(wanted), other)
+        at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+        return np.where(own[at] == wanted, value[at], other)
+
+    def with_words(lang: str, own: list[str | None], spelt: np.ndarray) -> np.ndarray:
+        """Log probability per unit, that of a whole word at its first one; ``spelt`` has those of the characters."""
+        grams, contexts, first, last = word_sequences(own)
+        total = np.append(0, np.cumsum(spelt))
+        p = total[last + 1] - total[first]
+        with np.errstate(divide="ignore"):
+            for order, (gram, context) in enumerate(zip(grams, contexts), 1):
+                p = np.logaddexp(np.log(values_of(lang, 20 + order, gram, 0)), np.log(values_of(lang, 30 + order, context, 1)) + p)
+        inside = np.zeros(len(spelt) + 1, np.int64)
+        inside[first] += 1
+        inside[last + 1] -= 1
+        spelt = np.where(np.cumsum(inside)[:-1] > 0, 0, spelt)
+        spelt[first] = p
+        return spelt
+
     parts = []
     for batch in slices(_open(docs["rows"])):
         langs_here = np.array(batch.column("lang").to_pylist(), object)
@@ -204,7 +304,7 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         for lang in set(langs_here):
             rows = np.flatnonzero(langs_here == lang)
             grams, place, ends = sequences(list(texts[rows]))
-            total = np.cumsum(log_p(lang, grams)[place])[ends - 1]
+            total = np.cumsum(with_words(lang, list(texts[rows]), log_p(lang, grams)[place]))[ends - 1]
             mean[rows] = np.diff(total, prepend=0) / np.diff(ends, prepend=0)
         parts.append(pa.table([batch.column("doc_id"), batch.column("lang"), pa.array(np.exp(-mean))],
                               ["doc_id", "lang", "perplexity"]))
@@ -229,25 +329,42 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = _marked(rows, trusted).mapInArrow(_count, "lang string, gram long, n long")
-    model = write_table(train_model(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), "language_model")
+    learnt = _marked(rows, trusted)
+    counts = learnt.mapInArrow(_count, "lang string, gram long, n long")
+    characters = train_model(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    words = train_words(learnt.mapInArrow(
+        _count_words, "lang string, gram long, context long, two long, middle long, one long, n long"))
+    model = write_table(characters.withColumn("asked", F.col("kind")).unionByName(words.withColumn("asked", F.lit(WORDS))),
+                        "language_model")
     block = F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
     bundled = rows.withColumn("block", block).mapInArrow(_bundle, "block int, rows binary")
     dealt = bundled.repartition("block").sortWithinPartitions("block")
-    asked = dealt.mapInArrow(_ask, "block int, lang string, kind int, gram long")
-    answers = asked.join(model, ["lang", "kind", "gram"])
+    asked = dealt.mapInArrow(_ask, "block int, lang string, asked int, gram long")
+    answers = likely_partners(asked, model, "gram").join(model, ["lang", "asked", "gram"]).drop("asked")
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score, "doc_id long, lang string, perplexity double")
 
 
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """:func:`perplexities` with ``threshold``, the quantile of the trusted texts per language, and ``kept``.
+    """:func:`perplexities` with ``threshold``, a quantile of trusted texts per language, and ``kept``.
 
-    Documents in a language without trusted texts have no threshold and are kept.
+    A tenth of the trusted texts is held out of the model and sets the
+    threshold, as texts that the model knows by heart would set it too low.
+    A language with few trusted texts uses all of them for both.  Documents in
+    a language without trusted texts have no threshold and are kept.
     """
-    scored = write_table(perplexities(docs, trusted), "perplexities")
-    limits = _marked(scored, trusted).groupBy("lang").agg(
-        F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold"))
+    own = _marked(docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang")), trusted)
+    many = own.groupBy("lang").count().where(F.col("count") >= FEW)
+    held_out = write_table(own.where(F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+                           .join(many, "lang", "left_semi").select("doc_id").distinct(), "held_out_ids")
+    scored = write_table(perplexities(docs, trusted.join(held_out, "doc_id", "left_anti")), "perplexities")
+
+    def limit(ids: DataFrame, name: str) -> DataFrame:
+        return _marked(scored, ids).groupBy("lang").agg(
+            F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias(name))
+
+    limits = limit(trusted, "of_all").join(limit(held_out, "of_held_out"), "lang", "left").select(
+        "lang", F.coalesce("of_held_out", "of_all").alias("threshold"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))

@@ -260,6 +260,25 @@ def test_perplexity_tells_noise_from_text(spark):
     assert found[35].perplexity < 6 < found[90].perplexity
 
 
+def test_perplexity_sees_senseless_order_and_repetition(spark):
+    rng, vocabulary = random.Random(4), words(11, 200)
+
+    def text(k: int) -> list[str]:  # each word has two that may follow it
+        at, found = rng.randrange(200), []
+        for _ in range(120):
+            found.append(vocabulary[at])
+            at = (7 * at + rng.choice((1, 50))) % 200
+        return found
+
+    good = [text(k) for k in range(350)]
+    rows = [(k, " ".join(t)) for k, t in enumerate(good)]
+    rows += [(1000 + k, " ".join(rng.sample(t, len(t)))) for k, t in enumerate(good[:30])]
+    rows += [(2000 + k, " ".join([vocabulary[k]] * 120)) for k in range(1, 30) if (6 * k + 1) % 200 and (6 * k + 50) % 200]
+    found = kneser_ney.judge_by_perplexity(documents(spark, rows), documents(spark, rows[:300])).collect()
+    assert not any(r.kept for r in found if r.doc_id >= 1000)
+    assert sum(r.kept for r in found if 300 <= r.doc_id < 350) >= 45
+
+
 def test_probabilities_sum_to_one(spark):
     counts = spark.createDataFrame([("en", int.from_bytes("".join(g).encode("utf-16-be")), n) for g, n in (
         ("abca", 3), ("abcb", 1), ("bcab", 2), ("cabc", 4), ("abcc", 1))], "lang string, gram long, n long")
