@@ -147,7 +147,7 @@ def test_every_exact_repeat_of_50_words_is_found(spark):
     assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(2 * k + 1, 2 * k, 50) for k in range(600)}
 
 
-@pytest.mark.parametrize("equal, least", [(95, 0.99), (90, 0.98), (85, 0.9)])
+@pytest.mark.parametrize("equal, least", [(95, 0.99), (90, 0.98), (85, 0.9), (80, 0.9)])
 def test_changed_passages_are_found(spark, equal, least):
     def change(rng, passage):
         changed = set(rng.sample(range(len(passage)), len(passage) * (100 - equal) // 100))
