@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hopsketch.llm import (binary_packing, duck_bpe, hamming_join, hyperdim, kneser_ney, line_rules, passages,
-                           quotient_filter, token_files, toxicity)
+from hopsketch.llm import (alignment, binary_packing, duck_bpe, hamming_join, hyperdim, kneser_ney, line_dedup, line_rules,
+                           passages, quotient_filter, spelling, token_files, toxicity)
 from hopsketch.llm.tokens import tokenizer_file
 from hopsketch.sources.tables import read_table
 
@@ -72,3 +72,35 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that repeats one of an earlier document."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def spelling_variants_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word with its usual spelling, after one letter in about 97 words was dropped."""
+    words = spelling.count_words(read_table(spark, folder, "documents"), rewrite=spelling.drop_letters(97))
+    return spelling.spelling_variants(words)
+
+
+def common_lines_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, those dropped because ten documents have them, and a digest of the rest."""
+    return line_dedup.drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+COMMON_LINES_SQL = f"""WITH lines AS (
+  SELECT doc_id, place, line, translate(trim(line, {" || ".join(f"chr({c})" for c in (32, *range(9, 14)))}),
+                                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+  FROM (SELECT doc_id, unnest(l) AS line, unnest(range(len(l))) AS place
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS l FROM documents))),
+common AS (SELECT key FROM lines WHERE key <> '' GROUP BY key HAVING count(DISTINCT doc_id) >= 10)
+SELECT doc_id, count(*) AS n_lines, count(c.key) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (WHERE c.key IS NULL), '')) AS kept_sha256
+FROM lines l LEFT JOIN common c USING (key) GROUP BY doc_id"""
+
+
+def aligned_tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of two tokenizers align in every document, with a digest of its groups."""
+    aligned = alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                                         tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
