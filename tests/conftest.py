@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["edges", "edge_changes", "node_catalog", "node_pairs", "matrix_lines", "matrix_versions", "sketch_runs"]
+TABLES = ["edges", "edge_changes", "node_catalog", "node_pairs", "matrix_lines", "matrix_versions", "sketch_runs", "documents"]
 
 
 def data_root() -> str:
