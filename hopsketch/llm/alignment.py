@@ -1,5 +1,9 @@
 """Alignment of two tokenizers: which tokens of one usually end where a token of the other ends.
 
+No token of either goes on into white space other than a carriage return, so a
+text is cut before all other runs of white space, and every distinct piece is
+aligned once per task.
+
 First pass: each task aligns its texts and counts linked pairs of ids.  Per
 shard of pairs, the distinct ones get a minimal perfect hash; it turns each
 task's counts into a dense vector, and vectors are added up in a tree.
@@ -13,8 +17,10 @@ broadcast LOOKUP_PAIRS at a time; where there are more, further passes follow.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -23,13 +29,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, functions as F
 
 from hopsketch.llm.texts import mix, slices
-from hopsketch.llm.tokens import rank_encoder
+from hopsketch.llm.tokens import INNER, cut_text, piece_of, rank_encoder
 from hopsketch.sources.sinks import write_table
 
 #: All pairs with the same id of the second tokenizer are in one shard.
 SHARDS = 32
-#: Distinct pairs that a task counts before it passes them on.
-HELD_PAIRS = 1 << 22
+#: A piece of a text with carriage returns: words joined by white space that begins with one.
+RETURNS = re.compile(rf"[^\S{INNER}]*+(?:[\S{INNER}]++(?:\r[^\S{INNER}]*+)?+)++|[^\S{INNER}]++")
+#: Distinct pieces of text that a task keeps aligned before it starts anew.
+HELD_PIECES = 400_000
 #: Pairs whose counts are broadcast at once, at about 13 bytes each.
 LOOKUP_PAIRS = 1 << 24
 
@@ -86,6 +94,7 @@ class Aligner:
 
         self.encode_a = rank_encoder(ranks)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.skip = len(self.pieces.encode("x"))
         table = dict((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, ranks.splitlines()))
         self.bytes_a = [table.get(i, b"") for i in range(max(table) + 1)]
         self.bytes_b = [self._piece(i) for i in range(self.pieces.get_piece_size())]
@@ -98,23 +107,24 @@ class Aligner:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def __call__(self, texts: list[str | None]) -> Aligned:
-        spaced = [" " + (text or "") for text in texts]
-        a = [np.frombuffer(ids, "<u4") for ids in self.encode_a(spaced)]
-        b = self.pieces.encode([text or "" for text in texts], num_threads=1)
-        for i, text in enumerate(spaced):
-            raw = text.encode()
-            if len(raw) == 1 or any(b"".join(map(t.__getitem__, ids)) != raw for t, ids in (
-                    (self.bytes_a, a[i].tolist()), (self.bytes_b, b[i]))):
-                a[i], b[i] = a[i][:0], []
-        return Aligned(self, a, b)
+    def __call__(self, pieces: list[str]) -> Aligned:
+        """Align pieces that begin with white space; those that a tokenizer changes have no tokens."""
+        a = [np.frombuffer(ids, "<u4") for ids in self.encode_a(pieces)]
+        # An x keeps the model from adding a space to the piece.
+        b = [ids[self.skip:] for ids in self.pieces.encode(["x" + piece for piece in pieces], num_threads=1)]
+        changed = np.zeros(len(pieces), bool)
+        for i, piece in enumerate(pieces):
+            raw = piece.encode()
+            if any(b"".join(map(t.__getitem__, ids)) != raw for t, ids in ((self.bytes_a, a[i].tolist()), (self.bytes_b, b[i]))):
+                a[i], b[i], changed[i] = a[i][:0], [], True
+        return Aligned(self, a, b, changed)
 
 
 class Aligned:
-    """Texts in both tokenizations, end to end; all texts that have tokens have the same bytes in both."""
+    """Pieces in both tokenizations, end to end; all that have tokens have the same bytes in both."""
 
-    def __init__(self, aligner: Aligner, a: list[np.ndarray], b: list[list[int]]):
-        self.aligner = aligner
+    def __init__(self, aligner: Aligner, a: list[np.ndarray], b: list[list[int]], changed: np.ndarray):
+        self.aligner, self.changed = aligner, changed
         self.n_a, self.n_b = (np.array(list(map(len, ids)), np.int64) for ids in (a, b))
         self.a = np.concatenate([np.zeros(0, np.int64), *a]).astype(np.int64)
         self.b = np.array([i for ids in b for i in ids], np.int64)
@@ -129,11 +139,11 @@ class Aligned:
         return (self.a[self.last_a] * len(self.aligner.bytes_b) + self.b[self.last_b]).astype(np.uint64)
 
     def links(self) -> np.ndarray:
-        """Number of links of each text."""
+        """Number of links of each piece."""
         return np.diff(np.append(0, np.cumsum(self.last_a))[np.append(0, np.cumsum(self.n_a))])
 
     def groups(self) -> list[str]:
-        """The groups of each text, such as ``5,17|3;8|40,2``."""
+        """The groups of each piece, such as ``5,17|3;8|40,2``."""
         group_a, group_b = (np.cumsum(last) - last for last in (self.last_a, self.last_b))
         upto_a, upto_b = (np.append(0, np.flatnonzero(last) + 1) for last in (self.last_a, self.last_b))
         codes = np.empty(len(self.a) + len(self.b), np.int64)
@@ -149,6 +159,37 @@ def _aligner(ranks: bytes, model: bytes) -> Aligner:
     return Aligner(ranks, model)
 
 
+def _cut(text: str | None) -> list[str | tuple[str]]:
+    """Keys of the pieces of a space and ``text``, for :func:`piece_of`."""
+    if not text:
+        return []
+    if "\r" in text:
+        return [(piece,) for piece in RETURNS.findall(" " + text)]
+    keys = cut_text(" " + text)
+    return keys[keys[0] == ("",):]
+
+
+class Memo:
+    """Numbers the distinct pieces of texts; ``describe`` gives, for new ones, a row of numbers and a text each."""
+
+    def __init__(self, describe: Callable[[list[str]], tuple[np.ndarray, list[str]]]):
+        self.describe = describe
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers, self.rows, self.texts = {}, None, []
+
+    def __call__(self, texts: list[str | None]) -> list[list[int]]:
+        """The numbers of every text's pieces."""
+        cut = list(map(_cut, texts))
+        new = list(set().union(*cut) - self.numbers.keys())
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        rows, written = self.describe(list(map(piece_of, new)))
+        self.rows = rows if self.rows is None else np.concatenate([self.rows, rows])
+        self.texts += written
+        return [list(map(self.numbers.__getitem__, keys)) for keys in cut]
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in ascending order with their summed counts."""
     every, where = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)
@@ -160,9 +201,20 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 def _count(ranks: bytes, model: bytes):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, part = _aligner(ranks, model), TaskContext.get().partitionId()
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        pairs: list[np.ndarray] = []
+
+        def describe(pieces: list[str]) -> tuple[np.ndarray, list[str]]:
+            aligned = align(pieces)
+            pairs.append(aligned.pairs())
+            return np.stack([aligned.links(), aligned.changed], axis=1), []
+
+        memo, met = Memo(describe), np.zeros(0, np.int64)
 
         def out() -> pa.RecordBatch:
+            every = np.concatenate([np.zeros(0, np.uint64), *pairs])
+            links = memo.rows[:, 0] if len(met) else met
+            keys, counts = _summed([every], [np.repeat(met, links)])
+            keys, counts = keys[counts > 0], counts[counts > 0]
             shard = (keys % np.uint64(len(align.bytes_b)) % np.uint64(SHARDS)).astype(np.int64)
             own = [shard == s for s in range(SHARDS)]
             return pa.RecordBatch.from_arrays(
@@ -171,11 +223,17 @@ def _count(ranks: bytes, model: bytes):
                 ["shard", "part", "pairs", "counts"])
 
         for batch in slices(batches):
-            new, n = np.unique(align(batch.column("text").to_pylist()).pairs(), return_counts=True)
-            keys, counts = _summed([keys, new], [counts, n])
-            if len(keys) > HELD_PAIRS:
+            texts = memo(batch.column("text").to_pylist())
+            # A text with a changed piece has no tokens at all.
+            whole = [numbers for numbers in texts if not memo.rows[numbers, 1].any()]
+            new = np.bincount(np.fromiter(chain.from_iterable(whole), np.int64), minlength=len(memo.numbers))
+            new[:len(met)] += met
+            met = new
+            if len(met) > HELD_PIECES:
                 yield out()
-                keys, counts = keys[:0], counts[:0]
+                memo.clear()
+                pairs.clear()
+                met = met[:0]
         yield out()
 
     return count
@@ -183,8 +241,6 @@ def _count(ranks: bytes, model: bytes):
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
     """Rows that come sorted by shard, one shard at a time."""
-    from itertools import groupby
-
     rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
     return groupby(rows, key=lambda row: row["shard"])
 
@@ -254,29 +310,44 @@ def _look_up(ranks: bytes, model: bytes, table, last: bool):
             best = np.zeros(len(align.bytes_b), np.int64)
             np.maximum.at(best, (pairs % np.uint64(len(best))).astype(np.int64), counts)
             shards.append((row["shard"], PerfectHash.from_bytes(row["hash"]), pairs, counts, best))
-        for batch in slices(batches):
-            aligned = align(batch.column("text").to_pylist())
+
+        def describe(pieces: list[str]) -> tuple[np.ndarray, list[str]]:
+            aligned = align(pieces)
             pairs, links = aligned.pairs(), aligned.links()
             second = (pairs % np.uint64(len(align.bytes_b))).astype(np.int64)
             n, top = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
             for shard, place, stored, counts, best in shards:
                 own = np.flatnonzero(second % SHARDS == shard)
-                if len(own):
-                    at = place(pairs[own])
-                    if (stored[at] != pairs[own]).any():
-                        raise ValueError("a pair was not counted: the texts changed between the passes")
-                    n[own] = counts[at]
-                    top[own] = n[own] == best[second[own]]
+                at = place(pairs[own])
+                known = (at >= 0) & (at < len(stored))
+                known[known] = stored[at[known]] == pairs[own[known]]
+                # Pairs that were not counted are only in texts without tokens.
+                n[own[known]] = counts[at[known]]
+                top[own] = n[own] == best[second[own]]
             ends = np.append(0, np.cumsum(links))
-            n_best = np.diff(np.append(0, np.cumsum(top))[ends]) + batch.column("n_best").to_numpy()
-            count_sum = np.diff(np.append(0, np.cumsum(n))[ends]) + batch.column("count_sum").to_numpy()
-            columns = {"doc_id": batch.column("doc_id"), "n_best": pa.array(n_best), "count_sum": pa.array(count_sum)}
+            sums = [np.diff(np.append(0, np.cumsum(values))[ends]) for values in (top, n)]
+            return (np.stack([*sums, aligned.n_a, aligned.n_b, links, aligned.changed], axis=1),
+                    aligned.groups() if last else [])
+
+        memo = Memo(describe)
+        for batch in slices(batches):
+            texts = memo(batch.column("text").to_pylist())
+            rows = memo.rows[np.fromiter(chain.from_iterable(texts), np.int64)]
+            ends = np.cumsum([0, *map(len, texts)])
+            sums = np.diff(np.append(np.zeros((1, 6), np.int64), np.cumsum(rows, axis=0), axis=0)[ends], axis=0)
+            changed = sums[:, 5] > 0
+            sums[changed] = 0
+            columns = {"doc_id": batch.column("doc_id"), "n_best": pa.array(sums[:, 0] + batch.column("n_best").to_numpy()),
+                       "count_sum": pa.array(sums[:, 1] + batch.column("count_sum").to_numpy())}
             if last:
-                columns |= {"n_a": pa.array(aligned.n_a), "n_b": pa.array(aligned.n_b), "n_links": pa.array(links),
-                            "groups": pa.array(aligned.groups(), pa.string())}
+                groups = ["" if bad else ";".join(map(memo.texts.__getitem__, numbers)) for bad, numbers in zip(changed, texts)]
+                columns |= {"n_a": pa.array(sums[:, 2]), "n_b": pa.array(sums[:, 3]), "n_links": pa.array(sums[:, 4]),
+                            "groups": pa.array(groups, pa.string())}
             else:
                 columns["text"] = batch.column("text")
             yield pa.RecordBatch.from_pydict(columns)
+            if len(memo.numbers) > HELD_PIECES:
+                memo.clear()
 
     return look_up
 

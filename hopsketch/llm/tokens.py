@@ -17,9 +17,11 @@ import numpy as np
 #: Words that rank files are meant for: contractions, letters, digits, other characters, white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECE = re.compile(r"\s*\S+|\s+")
+#: White space in Python but not in tokenizers.
+INNER = r"\x1c-\x1f"
+PIECE = re.compile(rf"[^\S{INNER}]*[\S{INNER}]+|[^\S{INNER}]+")
 #: White space before a space or line feed; a text without it can be cut at every one of those.
-DOUBLE = re.compile(r"\s[ \n]")
+DOUBLE = re.compile(rf"[^\S{INNER}][ \n]")
 #: Distinct pieces after which a worker forgets those it hasn't met since the last time.
 CACHE_PIECES = 200_000
 

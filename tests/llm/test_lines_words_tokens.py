@@ -185,7 +185,7 @@ def test_aligned_tokenizers(spark, monkeypatch, at_once):
     monkeypatch.setattr(alignment, "LOOKUP_PAIRS", at_once)
     rng = random.Random(8)
     pool = ["the", "Weather", "naïve", "日本語", "😀", "\x1c", "\t", "  ", "\n\n", "a▁b", "ﬁ", "<s>", "<|endoftext|>", "<0x41>",
-            "12345", "don't", "\x00", "ü", "--", "̀"]
+            "12345", "\r", "\r\n", ");\r\n", "don't", "\x00", "ü", "--", "̀"]
     rows = [(i, rng.choice(["", " "]).join(rng.choices(pool[:9] + pool[10:], k=rng.randrange(30)))) for i in range(60)]
     rows += [(70, None), (71, ""), (72, " "), (73, "a▁b"), (None, "the weather"), (72, "the"), (75, "the " * 20000), (1, rows[1][1])]
     small = [r for r in rows if len(r[1] or "") < 10**4]
