@@ -37,7 +37,9 @@ SHARDS = 32
 #: A piece of a text with carriage returns: words joined by white space that begins with one.
 RETURNS = re.compile(rf"[^\S{INNER}]*+(?:[\S{INNER}]++(?:\r[^\S{INNER}]*+)?+)++|[^\S{INNER}]++")
 #: Distinct pieces of text that a task keeps aligned before it starts anew.
-HELD_PIECES = 400_000
+HELD_PIECES = 600_000
+#: New pieces that are encoded in one text.
+TOGETHER = 2048
 #: Pairs whose counts are broadcast at once, at about 13 bytes each.
 LOOKUP_PAIRS = 1 << 24
 
@@ -107,32 +109,47 @@ class Aligner:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
+    def _ids(self, text: str) -> tuple[np.ndarray, list[int]] | None:
+        """The ids of a text that begins with white space, or None if a tokenizer changes it."""
+        # An x keeps the model from adding a space.
+        a, b, raw = np.frombuffer(self.encode_a([text])[0], "<u4"), self.pieces.encode("x" + text)[self.skip:], text.encode()
+        same = all(b"".join(map(t.__getitem__, ids)) == raw for t, ids in ((self.bytes_a, a.tolist()), (self.bytes_b, b)))
+        return (a, b) if same else None
+
     def __call__(self, pieces: list[str]) -> Aligned:
         """Align pieces that begin with white space; those that a tokenizer changes have no tokens."""
-        a = [np.frombuffer(ids, "<u4") for ids in self.encode_a(pieces)]
-        # An x keeps the model from adding a space to the piece.
-        b = [ids[self.skip:] for ids in self.pieces.encode(["x" + piece for piece in pieces], num_threads=1)]
-        changed = np.zeros(len(pieces), bool)
-        for i, piece in enumerate(pieces):
-            raw = piece.encode()
-            if any(b"".join(map(t.__getitem__, ids)) != raw for t, ids in ((self.bytes_a, a[i].tolist()), (self.bytes_b, b[i]))):
-                a[i], b[i], changed[i] = a[i][:0], [], True
-        return Aligned(self, a, b, changed)
+        sizes, found = np.array([len(piece.encode()) for piece in pieces], np.int64), []
+        # White space at the end of a piece would run on into the next one.
+        ends = [i for i, piece in enumerate(pieces, 1) if i % TOGETHER == 0 or i == len(pieces) or piece[-1].isspace()]
+        for low, high in zip([0, *ends], ends):
+            ids = self._ids("".join(pieces[low:high]))
+            if ids is not None:
+                found.append(ids)
+                continue
+            for i in range(low, high):
+                ids = self._ids(pieces[i])
+                if ids is None:
+                    sizes[i] = 0
+                else:
+                    found.append(ids)
+        return Aligned(self, sizes, found)
 
 
 class Aligned:
-    """Pieces in both tokenizations, end to end; all that have tokens have the same bytes in both."""
+    """Pieces of ``sizes`` bytes in both tokenizations, end to end; those that a tokenizer changes have no bytes."""
 
-    def __init__(self, aligner: Aligner, a: list[np.ndarray], b: list[list[int]], changed: np.ndarray):
-        self.aligner, self.changed = aligner, changed
-        self.n_a, self.n_b = (np.array(list(map(len, ids)), np.int64) for ids in (a, b))
-        self.a = np.concatenate([np.zeros(0, np.int64), *a]).astype(np.int64)
-        self.b = np.array([i for ids in b for i in ids], np.int64)
+    def __init__(self, aligner: Aligner, sizes: np.ndarray, found: list[tuple[np.ndarray, list[int]]]):
+        self.aligner, self.changed = aligner, sizes == 0
+        self.a = np.concatenate([np.zeros(0, np.int64), *(a for a, _ in found)]).astype(np.int64)
+        self.b = np.fromiter(chain.from_iterable(b for _, b in found), np.int64)
         ends_a, ends_b = np.cumsum(aligner.sizes_a[self.a]), np.cumsum(aligner.sizes_b[self.b])
-        size = int(ends_a[-1]) + 1 if len(ends_a) else 1
-        in_a, in_b = np.zeros(size, bool), np.zeros(size, bool)
+        in_a, in_b = np.zeros(int(sizes.sum()) + 1, bool), np.zeros(int(sizes.sum()) + 1, bool)
         in_a[ends_a], in_b[ends_b] = True, True
         self.last_a, self.last_b = in_b[ends_a], in_a[ends_b]
+        ends = np.cumsum(sizes)[sizes > 0]
+        if not (in_a[ends] & in_b[ends]).all():
+            raise ValueError("a tokenizer has a token that goes on into white space")
+        self.n_a, self.n_b = (np.diff(np.searchsorted(e, np.cumsum(sizes), "right"), prepend=0) for e in (ends_a, ends_b))
 
     def pairs(self) -> np.ndarray:
         """Each link in order as one number, the first id times the second vocabulary plus the second id."""

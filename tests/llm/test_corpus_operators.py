@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from hopsketch.llm import (binary_packing, duck_bpe, hamming_join, hyperdim, id_coder, kneser_ney, line_rules, passages,
                            quotient_filter, token_files, toxicity)
-from hopsketch.llm.tokens import WORDS, rank_encoder, tokenizer_file
+from hopsketch.llm.tokens import WORDS, json_encoder, rank_encoder, tokenizer_file
 from hopsketch.operators.components import connected_components
 
 SCHEMA = ("doc_id long, text string, lang string, source string, keep_id long, size long, key long, block int, seed long, "
@@ -173,6 +174,49 @@ def test_repeats_made_of_known_phrases_are_found(spark):
     assert {(r.doc_id, r.from_id, r.n_words) for r in found} == {(k + 3, k + 2, 80) for k in range(0, 400, 4)}
 
 
+@pytest.mark.parametrize("common", [512, 3])
+def test_every_exact_repeat_equals_brute_force(spark, monkeypatch, common):
+    """All words in 50-word runs that an earlier document has, among texts made of shared phrases and whole copies."""
+    monkeypatch.setattr(passages, "COMMON", common)
+    monkeypatch.setattr(passages, "RANGE_BYTES", 1 << 16)
+    rng = random.Random(9)
+    fresh = lambda k: [f"w{rng.randrange(10**9)}" for _ in range(k)]
+    phrases = [fresh(n) for n in (5, 12, 30, 49, 50, 51, 70, 200)]
+    texts = [[w for _ in range(rng.randrange(9)) for w in rng.choice([rng.choice(phrases), fresh(15)])] for _ in range(150)]
+    texts += [texts[0], texts[0], phrases[-1] * 3]
+    first, want = {}, {}
+    for i, text in enumerate(texts):
+        runs = [tuple(text[k:k + 50]) for k in range(len(text) - 49)]
+        want[i] = {k + j for k, run in enumerate(runs) if first.get(run, i) < i for j in range(50)}
+        for run in runs:
+            first.setdefault(run, i)
+    found = {i: set() for i in want}
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    for r in passages.repeated_passages(documents(spark, rows)).collect():
+        begin = len(rows[r.doc_id][1].encode()[:r.start].split())
+        found[r.doc_id] |= set(range(begin, begin + r.n_words))
+    assert all(want[i] <= found[i] for i in want) and any(want.values())
+
+
+def test_chains_score_like_all_predecessors_compared():
+    """The trees find the best predecessor unless only a stretch that ends too late in the other text scores higher."""
+    rng, equal, total = np.random.default_rng(4), 0, 0
+    for _ in range(60):
+        x = np.sort(rng.integers(0, 300, 80))
+        parts = passages.stretches(x, x + rng.choice([0, 0, 3, -2, 40], 80))
+        score, back = passages.best_predecessors(parts)
+        best = []
+        for low, high, shift in parts:
+            before = [best[j] - passages.WORD * abs(d - shift) - (low - end) for j, (_, end, d) in enumerate(parts[:len(best)])
+                      if end < low and end + d < low + shift]
+            best.append(max([0, *before]) + passages.WORD * (high - low + passages.SEED_WORDS))
+        assert all(s <= b for s, b in zip(score, best))
+        for i, j in enumerate(back):
+            assert j < 0 or (parts[j][1] < parts[i][0] and parts[j][1] + parts[j][2] < parts[i][0] + parts[i][2])
+        equal, total = equal + sum(s == b for s, b in zip(score, best)), total + len(best)
+    assert equal > 0.97 * total
+
+
 def test_common_words_equal_dynamic_programming():
     rng = np.random.default_rng(2)
     for _ in range(20):
@@ -207,6 +251,19 @@ def test_token_files_round_trip(docs):
         start += len(ids)
 
 
+def test_cut_texts_have_the_ids_of_whole_ones():
+    """Odd strings made up for the test, with control characters that only Python takes for white space."""
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(2)
+    pool = ["a", "The", "é", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", " ", "\n", "\r", "\t", "\xa0", "\u3000", "日", "😀", "'s", "12", "!", "<|endoftext|>"]
+    texts = ["".join(rng.choices(pool, k=rng.randrange(12))) for _ in range(4000)]
+    got = json_encoder(Path(path).read_text())(texts)
+    want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, g, w in zip(texts, got, want) if g != w] == []
+
+
 def test_range_coder_round_trip_and_checksum():
     rng = np.random.default_rng(3)
     for ids in (rng.integers(0, 1 << 16, 9000), rng.integers(0, 40, 20_000), np.zeros(5000, int), np.zeros(0, int)):
