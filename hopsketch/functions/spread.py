@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import math
 
-#: Partitions that the rows of one key are spread over.
-SALTS = 8
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+
+def salts(spark: SparkSession) -> int:
+    """Partitions that the rows of one key are spread over: the square root of all, as the table is repeated as often."""
+    return 1 + math.isqrt(max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def spread_lookup(rows: DataFrame, key: str, table: DataFrame, table_key: str, how: str = "inner") -> DataFrame:
@@ -13,7 +17,8 @@ def spread_lookup(rows: DataFrame, key: str, table: DataFrame, table_key: str, h
 
     Rows are salted by their content and the table is repeated per salt, so no partition holds all rows of a key.
     """
-    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")
+    n = salts(rows.sparkSession)
+    salted = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(n)).cast("int")
     return rows.join(salted, (F.col(key) == F.col(table_key)) & (spread == F.col("_salt")), how).drop(
         table_key, "_salt")

@@ -17,6 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from hopsketch.functions.spread import spread_lookup
+
 FRACTIONAL = "fractional"
 TRUNCATED = "truncated"
 PROPAGATIONS = (TRUNCATED, FRACTIONAL)
@@ -88,25 +90,28 @@ def distribution_array(sketch: Column | str, dim: int, propagation: str) -> Colu
 
 
 def neighbor_messages(dist: DataFrame, edges: DataFrame) -> DataFrame:
-    """src, node (recipient), element, units: one message per edge and element."""
-    fan = edges.select(F.col("src").alias("_src"), F.col("dst").alias("_dst"))
-    return dist.join(fan, F.col("node") == F.col("_src")).select(
-        F.col("_src").alias("src"), F.col("_dst").alias("node"), "element", "units"
-    )
+    """src, node (recipient), element, units: one message per edge and element.
+
+    A sender's distribution, at most one entry per slot, meets its edges as one row, and a hub's edges are spread.
+    """
+    senders = dist.groupBy(F.col("node").alias("_sender")).agg(F.collect_list(F.struct("element", "units")).alias("_dist"))
+    fan = edges.select("src", F.col("dst").alias("node"))
+    return spread_lookup(fan, "src", senders, "_sender").select("src", "node", F.inline("_dist"))
 
 
 def received_units(sketches: DataFrame, edges: DataFrame, dim: int, propagation: str) -> DataFrame:
     """node, element, units summed over all messages a node receives.
 
     Each sender's whole distribution rides on one row through the join (a node
-    row per sender, not one per element), and the per-cell sums are combined
-    map-side before the shuffle on (node, element).
+    row per sender, not one per element), a hub's edges are spread over
+    partitions, and the per-cell sums are combined map-side before the shuffle
+    on (node, element).
     """
     senders = sketches.select(
         F.col("node").alias("_sender"), distribution_array("sketch", dim, propagation).alias("_dist")
     ).where(F.size("_dist") > 0)
     targets = edges.select(F.col("src").alias("_src"), F.col("dst").alias("_dst"))
-    fan = senders.join(targets, F.col("_sender") == F.col("_src")).select(
+    fan = spread_lookup(targets, "_src", senders, "_sender").select(
         F.col("_dst").alias("node"), F.explode("_dist").alias("m")
     )
     return fan.groupBy("node", F.col("m.element").alias("element")).agg(F.sum("m.units").alias("units"))
