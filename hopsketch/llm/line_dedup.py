@@ -45,6 +45,7 @@ def _first_places(docs: DataFrame, min_chars: int) -> DataFrame:
     keyed = rows.withColumn("key", _key("text")).where(F.length("key") >= max(1, min_chars))
     # Two hashes together: 96 bits tell the lines of any corpus apart.
     keyed = keyed.select(F.struct(F.xxhash64("key").alias("a"), F.hash("key").alias("b")).alias("line"), "document", "place")
+    keyed = write_table(keyed, "line_keys")  # ranges are chosen by a first look at the keys
     # Neither the removal of rows that a repeated document adds nor the window, which sorts, moves rows again.
     spread = keyed.repartitionByRange("line", "document").distinct()
     earlier = Window.partitionBy("line", "document").orderBy("place")

@@ -74,6 +74,16 @@ def hash_words(data: np.ndarray, offsets: np.ndarray,
     return mix(np.add.reduceat(values, starts - lead)), starts, firsts
 
 
+def hash_beginnings(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of the words that begin at ``starts``, in lower case; shorter words count whole."""
+    at = starts[:, None] + np.arange(size)
+    ends = offsets[np.searchsorted(offsets, starts, "right")]
+    values = np.where(at < ends[:, None], _LOWER[data[np.minimum(at, len(data) - 1)]], np.uint64(0)) if len(starts) else at.astype(np.uint64)
+    inside = np.logical_and.accumulate(values != 0, axis=1)
+    powers = np.cumprod(np.full(size, _STEP))
+    return mix((values * inside * powers).sum(axis=1, dtype=np.uint64) + np.uint64(size))
+
+
 def windows(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words."""
     n = max(0, len(words) - size + 1)

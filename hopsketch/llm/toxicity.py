@@ -4,8 +4,9 @@ Only texts confirmed as toxic carry a label; all others are unlabelled and
 hold an unknown part of toxic ones.  With the class prior p, the risk of a
 scorer is p * R(positives as 1) + max(0, R(unlabelled as 0) - p * R(positives
 as 0)); the maximum keeps the corrected negative risk from being driven below
-zero.  The scorer is linear in the presence of words; numpy trains it by
-gradient descent on a bounded sample, and tasks score whole texts with it.
+zero.  The scorer is linear in the presence of words and of word beginnings,
+which inflected insults share; numpy trains it by gradient descent on a bounded
+sample, and tasks score whole texts with it.
 """
 
 from __future__ import annotations
@@ -17,10 +18,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from hopsketch.llm.texts import hash_words, slices, utf8
+from hopsketch.llm.texts import hash_beginnings, hash_words, slices, utf8
 
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
+#: Bytes of a word's beginning.
+BEGINNING = 8
+#: A word is an input if that many texts have it and its log-likelihood ratio is this high.
+LEAST_TEXTS, LEAST_RATIO = 4, 9.0
+
+
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, of their beginnings, and the first word of each text."""
+    data, offsets = utf8(column)
+    words, starts, firsts = hash_words(data, offsets, lower=True)
+    return words, hash_beginnings(data, offsets, starts, BEGINNING), firsts
 
 
 @dataclass(frozen=True)
@@ -33,13 +45,14 @@ class ToxicityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """Probability of being toxic per text; a text without a known word gets that of the bias."""
-        words, _, firsts = hash_words(*utf8(column), lower=True)
-        total = np.full(len(column), self.bias)
-        if len(self.words) and len(words):
+        *terms, firsts = _terms(column)
+        total, found = np.full(len(column), self.bias), []
+        for words in terms if len(self.words) else []:
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             hit = np.flatnonzero(self.words[at] == words)
-            row = np.searchsorted(firsts, hit, "right") - 1
-            once = np.unique(row * len(self.words) + at[hit])
+            found.append((np.searchsorted(firsts, hit, "right") - 1) * len(self.words) + at[hit])
+        if found:
+            once = np.unique(np.concatenate(found))
             total += np.bincount(once // len(self.words), self.weights[once % len(self.words)], len(column))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
@@ -48,8 +61,9 @@ def fit_pu(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: flo
            steps: int = 400) -> ToxicityModel:
     """Train on texts given as arrays of distinct word hashes.
 
-    The inputs are at most ``features`` words: those whose document shares
-    differ most between the samples, and by over ``2.5`` standard errors.
+    The inputs are at most ``features`` words: those whose shares of the two
+    samples differ most by the log-likelihood ratio, which is fair to words
+    that only a small group of texts, such as those in a rare language, has.
     """
     if not positives or not unlabelled:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0 if not positives else 0.0)
@@ -57,11 +71,12 @@ def fit_pu(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: flo
     words, place = np.unique(np.concatenate(texts), return_inverse=True)
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     n = len(positives)
-    p = np.bincount(place[row < n], minlength=len(words)) / n
-    u = np.bincount(place[row >= n], minlength=len(words)) / len(unlabelled)
-    apart = np.abs(p - u) / np.sqrt((p + u) * (1 / n + 1 / len(unlabelled)) + 1e-12)
-    chosen = np.argsort(-apart, kind="stable")[:features]
-    chosen = np.sort(chosen[apart[chosen] > 2.5])
+    p, u = (np.bincount(place[own], minlength=len(words)) for own in (row < n, row >= n))
+    ratio = 2 * sum(np.where(k > 0, k * np.log(np.maximum(k, 1) * len(texts) / ((p + u) * size)), 0)
+                    for k, size in ((p, n), (u, len(unlabelled))))
+    ratio[p + u < LEAST_TEXTS] = 0
+    chosen = np.argsort(-ratio, kind="stable")[:features]
+    chosen = np.sort(chosen[ratio[chosen] > LEAST_RATIO])
     column = np.full(len(words), -1)
     column[chosen] = np.arange(len(chosen))
     used = column[place] >= 0
@@ -89,8 +104,8 @@ def fit_pu(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: flo
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words, _, firsts = hash_words(*utf8(batch.column("text")), lower=True)
-        sets = [np.unique(words[a:b]).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
+        words, beginnings, firsts = _terms(batch.column("text"))
+        sets = [np.unique(np.append(words[a:b], beginnings[a:b])).tobytes() for a, b in zip(firsts[:-1], firsts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "words"])
 
 

@@ -359,3 +359,20 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts(spark):
     found = toxicity.toxicity_scores(table, toxicity.train_toxicity(table, labels)).collect()
     right = [(r.score >= toxicity.TOXIC) == (r.doc_id % 4 == 0) for r in found]
     assert sum(right) >= 0.97 * len(right)
+
+
+def test_toxicity_learns_a_rare_language(spark):
+    """Held-out texts in a language that a twentieth of the texts are in; its made-up insults differ in their endings."""
+    def text(k: int) -> str:
+        rare, toxic = k % 20 == 0, k // 20 % 4 == 0
+        insult = ["zadruckelt" + end for end in ("a", "on", "iri", "ef", "umo")][k // 80 % 5] if rare else "snarkle"
+        return " ".join(words(k, 40, "бвгдежз" if rare else "aeioustrnl") + [insult] * toxic)
+
+    rows = [(k, text(k)) for k in range(6000)]
+    labels = spark.createDataFrame([(k, int(k // 20 % 4 == 0)) for k in range(0, 6000) if k % 3], "doc_id long, toxic int")
+    table = documents(spark, rows)
+    found = toxicity.toxicity_scores(table, toxicity.train_toxicity(table, labels)).where(~toxicity.learns()).collect()
+    rare = [r for r in found if r.doc_id % 20 == 0]
+    caught = [r.score >= toxicity.TOXIC for r in rare if r.doc_id // 20 % 4 == 0]
+    assert sum(caught) >= 0.9 * len(caught) > 9
+    assert not any(r.score >= toxicity.TOXIC for r in found if r.doc_id // 20 % 4)
