@@ -10,6 +10,7 @@ once are the only ones whose texts are compared byte by byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from hopsketch.sources.sinks import write_table
 SLOT_BITS = 16
 #: Documents per filter number, on average.
 FILTER_ROWS = 1 << 18
+#: Fingerprints that a task sorts at once.
+HELD_ROWS = 1 << 22
 
 
 class QuotientFilter:
@@ -57,43 +60,47 @@ class QuotientFilter:
         new.counts = np.frombuffer(data, np.int64, rows, 16 + 8 * slots + 8 * rows)
         return new
 
-    def merge(self, other: QuotientFilter, number: int, filter_bits: int) -> QuotientFilter:
-        return QuotientFilter(np.concatenate([self.fingerprints(number), other.fingerprints(number)]),
-                              np.concatenate([self.counts, other.counts]), filter_bits)
+    @classmethod
+    def merged(cls, filters: list[QuotientFilter], number: int, filter_bits: int) -> QuotientFilter:
+        """One filter with the counts of all ``filters`` of the same range."""
+        return cls(np.concatenate([f.fingerprints(number) for f in filters]), np.concatenate([f.counts for f in filters]), filter_bits)
 
 
 def _build(filter_bits: int):
+    """One filter per range of each partition, or of each HELD_ROWS of its rows."""
+
+    def filters(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        values = np.sort(np.concatenate(held))
+        numbers = (values >> np.uint64(63 - filter_bits) >> np.uint64(1)).astype(np.int64)
+        found, first = np.unique(numbers, return_index=True)
+        for number, part in zip(found, np.split(values, first[1:])):
+            one = QuotientFilter(part, np.ones(len(part), np.int64), filter_bits)
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([one.to_bytes()], pa.binary())],
+                                             ["number", "filter"])
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            values = np.sort(batch.column("fingerprint").to_numpy().view(np.uint64))
-            numbers = (values >> np.uint64(63 - filter_bits) >> np.uint64(1)).astype(np.int64)
-            found, first = np.unique(numbers, return_index=True)
-            parts = np.split(values, first[1:])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()),
-                 pa.array([QuotientFilter(p, np.ones(len(p), np.int64), filter_bits).to_bytes()
-                           for p in parts[:len(found)]], pa.binary())], ["number", "filter"])
+            held.append(batch.column("fingerprint").to_numpy().view(np.uint64))
+            rows += batch.num_rows
+            if rows >= HELD_ROWS:
+                yield from filters(held)
+                held, rows = [], 0
+        if rows:
+            yield from filters(held)
 
     return build
 
 
 def _repeated(filter_bits: int):
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, merged = None, None
+    """Fingerprints counted more than once in all filters of a range, which come together."""
 
-        def found() -> pa.RecordBatch:
-            values = merged.fingerprints(number)[merged.counts > 1] if merged else np.zeros(0, np.uint64)
-            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], ["fingerprint"])
-
-        for batch in batches:
-            for at, data in zip(batch.column("number").to_pylist(), batch.column("filter").to_pylist()):
-                one = QuotientFilter.from_bytes(data, filter_bits)
-                if at != number:
-                    yield found()
-                    number, merged = at, one
-                else:
-                    merged = merged.merge(one, number, filter_bits)
-        yield found()
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("number").to_pylist(), batch.column("filter").to_pylist()))
+        for number, own in groupby(rows, key=lambda row: row[0]):
+            every = QuotientFilter.merged([QuotientFilter.from_bytes(data, filter_bits) for _, data in own], number, filter_bits)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(every.fingerprints(number)[every.counts > 1].view(np.int64))], ["fingerprint"])
 
     return repeated
 

@@ -113,11 +113,8 @@ def test_quotient_filters_merge_without_loss():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 2**60, 500, dtype=np.uint64) | np.uint64(1 << 60)
     parts = [rng.choice(values, 400) for _ in range(3)]
-    merged = None
-    for part in parts:
-        one = quotient_filter.QuotientFilter(part, np.ones(len(part), np.int64), 3)
-        one = quotient_filter.QuotientFilter.from_bytes(one.to_bytes(), 3)
-        merged = one if merged is None else merged.merge(one, 0, 3)
+    filters = [quotient_filter.QuotientFilter(part, np.ones(len(part), np.int64), 3).to_bytes() for part in parts]
+    merged = quotient_filter.QuotientFilter.merged([quotient_filter.QuotientFilter.from_bytes(f, 3) for f in filters], 0, 3)
     expected, counts = np.unique(np.concatenate(parts), return_counts=True)
     assert (merged.fingerprints(0) == expected).all() and (merged.counts == counts).all()
 
