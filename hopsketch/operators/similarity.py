@@ -10,8 +10,6 @@ None of these operators forms all pairs of a group:
 * exact Jaccard walks, for each pair, the cells of its lower-degree end and
   looks each one up in the other end's row, so a hub costs its partners'
   degrees, not its own;
-* the similarity join compares distinct sketches that share a whole band of
-  slots (pigeonhole banding, exact for its threshold), then expands to nodes;
 * top-k lists are cut per salted sub-group before the final ranking.
 """
 
