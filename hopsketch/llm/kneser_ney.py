@@ -5,33 +5,34 @@ knows which words follow each other.  Below single words it falls back on the
 four-character sequences of the same texts.  It keeps a probability for each
 sequence met and a back-off weight for each context.  Documents are dealt into
 blocks; each block asks once for every distinct sequence it holds.  The
-requests meet the model in a join sharded by sequence, and each block gets its
-answers back.
+requests meet the model in a join sharded by sequence: one sorted, compressed
+list of keys per block and shard, answered by the values in the same order.
 A document is kept if its perplexity is at most a high quantile of trusted
-texts in its language that the model has not learnt from.
+texts in its language, each scored by a model that has not learnt from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from hopsketch.llm.prefilter import likely_partners
 from hopsketch.llm.texts import SEPARATORS, hash_words, mix, slices, utf8
 from hopsketch.sources.sinks import write_table
 
 ORDER = 4
 WORD_ORDER = 3
-#: What is asked of the word model; an answer's kind is 20 + n for n words and 30 + n for their context.
+#: Kinds of the word model: 20 + n for sequences of n words and 30 + n for their contexts.
 WORDS = 20
 START, END = "\x02", "\x03"
-#: One in so many trusted texts is held out to set the limit, in languages with at least FEW of them.
-HELD_OUT = 10
-FEW = 20
+#: Values of the model in a shard, on average, and the bits that tell places within a shard apart: a sequence that
+#: the model has not met takes the value of another one in about one of 200 million cases.
+SHARD_KEYS = 1 << 20
+PLACE_BITS = 48
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 16 << 20
 #: A dense table of at most so many cells replaces sorting.
@@ -159,31 +160,134 @@ def _open(bundles: pa.Array | pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
         yield from pa.ipc.open_stream(bundle.as_buffer())
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct requests per block and language; rows come sorted by block."""
-    held: dict[tuple[int, str], np.ndarray] = {}
-    words: dict[tuple[int, str], np.ndarray] = {}
+def _half(side: int) -> Column:
+    """Whether a document is on this side of the split of all documents into two halves."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2)) == side
 
-    def out(key: tuple[int, str]) -> Iterator[pa.RecordBatch]:
-        for kind, keys in [*_lookups(held.pop(key)), (WORDS, words.pop(key))]:
-            keys = np.unique(keys)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key[0]] * len(keys), pa.int32()), pa.array([key[1]] * len(keys), pa.string()),
-                 pa.array([kind] * len(keys), pa.int32()), pa.array(keys)], ["block", "lang", "asked", "gram"])
+
+def _places(model: str, kind: int, keys: np.ndarray, shift: int) -> np.ndarray:
+    """Where sequences stand in the key space of all models: the leading bits of a hash.
+
+    A sequence has one place for its own value and for its weight as a context, so kinds n and 11 + n share places.
+    """
+    length = kind - 11 if kind // 10 % 2 else kind
+    seed = int.from_bytes(blake2b(f"{length} {model}".encode(), digest_size=8).digest())
+    return mix(mix(keys.view(np.uint64) ^ np.uint64(seed))) >> np.uint64(shift)
+
+
+def _shards(places: np.ndarray, shards: int, shift: int) -> list[tuple[int, slice]]:
+    """The shards that sorted places fall into, each a range of the key space."""
+    shard = (places >> np.uint64(32 - shift)) * np.uint64(shards) >> np.uint64(32)
+    found, first = np.unique(shard, return_index=True)
+    return [(int(k), slice(a, b)) for k, a, b in zip(found, first, [*first[1:], len(places)])]
+
+
+def _squeeze(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes in front, then all second ones and so on."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unsqueeze(data: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(data, n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel()
+
+
+#: Messages between blocks and shards: ``n`` sorted places as differences, or the values at such places.
+#: Those of the model come first in a shard: block -1 for values of sequences, -2 for weights of contexts.
+MESSAGE = "shard int, block int, n int, places binary, own binary, back binary"
+
+
+def _messages(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32()] * 3 + [pa.binary()] * 3
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                      ["shard", "block", "n", "places", "own", "back"])
+
+
+def _model_messages(batches: Iterator[pa.RecordBatch], shards: int, shift: int) -> Iterator[pa.RecordBatch]:
+    """The values of a model (lang, kind, gram, value) for the shards that answer requests."""
+    for batch in batches:
+        models, kinds = batch.column("lang").to_numpy(zero_copy_only=False), batch.column("kind").to_numpy()
+        grams, values = batch.column("gram").to_numpy(), batch.column("value").to_numpy().astype(np.float32)
+        places = np.zeros(len(grams), np.uint64)
+        for model in set(models):
+            for kind in set(kinds[models == model]):
+                own = (models == model) & (kinds == kind)
+                places[own] = _places(model, int(kind), grams[own], shift)
+        for block, rows in ((-1, kinds // 10 % 2 == 0), (-2, kinds // 10 % 2 == 1)):
+            order = np.flatnonzero(rows)[np.argsort(places[rows])]
+            yield _messages([(k, block, len(order[s]), _squeeze(np.diff(places[order[s]], prepend=np.uint64(0))),
+                              _squeeze(values[order[s]]), None) for k, s in _shards(places[order], shards, shift)])
+
+
+def _by_model(batch: pa.RecordBatch, block: int) -> Iterator[tuple[str, np.ndarray, list[str | None]]]:
+    """The rows and texts of a block by the model that scores them, the one that learnt from the other half."""
+    langs, texts = (np.array(batch.column(c).to_pylist(), object) for c in ("lang", "text"))
+    for lang in sorted(set(langs)):
+        rows = np.flatnonzero(langs == lang)
+        yield f"{lang}/{1 - block % 2}", rows, list(texts[rows])
+
+
+def _wanted(bundles: pa.Array | pa.ChunkedArray, block: int, shift: int) -> np.ndarray:
+    """The distinct places of all sequences in bundled rows of a block."""
+    found = [np.zeros(0, np.uint64)]
+    for batch in slices(_open(bundles)):
+        for model, _, texts in _by_model(batch, block):
+            keys = [(kind, np.unique(k)) for kind, k in _lookups(sequences(texts)[0])]
+            grams, contexts, _, _ = word_sequences(texts)
+            keys += [(WORDS + n, np.unique(k)) for n, k in enumerate(grams, 1)]
+            keys += [(WORDS + 10 + n, k[k == 0][:1]) for n, k in enumerate(contexts, 1)]  # nothing stands before a text
+            found.append(np.unique(np.concatenate([_places(model, kind, k, shift) for kind, k in keys])))
+    return np.unique(np.concatenate(found))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], shards: int, shift: int) -> Iterator[pa.RecordBatch]:
+    """One request per block and shard; rows come sorted by block."""
+    held, found = None, []
+
+    def out() -> pa.RecordBatch:
+        places = np.unique(np.concatenate(found))
+        return _messages([(k, held, len(places[s]), _squeeze(np.diff(places[s], prepend=np.uint64(0))), None, None)
+                          for k, s in _shards(places, shards, shift)])
 
     for batch in batches:
         for k, block in enumerate(batch.column("block").to_pylist()):
-            for key in [key for key in held if key[0] != block]:
-                yield from out(key)
-            for part in slices(_open(batch.column("rows").slice(k, 1))):
-                langs, texts = (np.array(part.column(c).to_pylist(), object) for c in ("lang", "text"))
-                for lang in set(langs):
-                    own = list(texts[langs == lang])
-                    found, contexts, _, _ = word_sequences(own)
-                    for known, grams in ((held, sequences(own)[0]), (words, np.unique(np.concatenate([*found, *contexts])))):
-                        known[block, lang] = np.union1d(known[block, lang], grams) if (block, lang) in known else grams
-    for key in list(held):
-        yield from out(key)
+            if found and block != held:
+                yield out()
+                found = []
+            held = block
+            found.append(_wanted(batch.column("rows").slice(k, 1), block, shift))
+    if found:
+        yield out()
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The values at all requested places, 0 where the model has none; rows come sorted, the model first in each shard."""
+    shard, parts, model = None, {}, None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["shard"] != shard:
+                shard, parts, model = row["shard"], {-1: [], -2: []}, None
+            places = np.cumsum(_unsqueeze(row["places"], row["n"], np.uint64), dtype=np.uint64)
+            if row["block"] < 0:
+                parts[row["block"]].append((places, _unsqueeze(row["own"], row["n"], np.float32)))
+                continue
+            if model is None:
+                model = []
+                for own in (parts[-1], parts[-2]):
+                    known, values = (np.concatenate(c) for c in zip((places[:0], np.zeros(0, np.float32)), *own))
+                    order = np.argsort(known)
+                    model.append((known[order], values[order]))
+                parts = {}
+            answers = []
+            for known, values in model:
+                found = np.zeros(len(places), np.float32)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, places), len(known) - 1)
+                    found = np.where(known[at] == places, values[at], np.float32(0))
+                answers.append(_squeeze(found))
+            yield _messages([(shard, row["block"], row["n"], None, *answers)])
 
 
 def _tail(gram: Column, order: int) -> Column:
@@ -255,40 +359,36 @@ def train_model(counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, model)
 
 
-def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Perplexity of every document of a block."""
-    langs, kinds, keys, values = (answers[c].to_numpy(zero_copy_only=False) for c in ("lang", "kind", "gram", "value"))
-    known = {}
-    for lang in set(langs):
-        for kind in set(kinds[langs == lang]):
-            own = np.flatnonzero((langs == lang) & (kinds == kind))
-            own = own[np.argsort(keys[own])]
-            known[lang, kind] = keys[own], values[own]
-
-    def log_p(lang: str, grams: np.ndarray) -> np.ndarray:
+def _score(docs: pa.Table, answers: pa.Table, shift: int) -> pa.Table:
+    """Perplexity of every document of a block; the answers of all shards follow the order of the places asked for."""
+    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("perplexity", pa.float64())])
+    if not docs.num_rows:
+        return schema.empty_table()
+    block = docs["block"][0].as_py()
+    places = _wanted(docs["rows"], block, shift)
+    own, back = (np.concatenate([_unsqueeze(r[c], r["n"], np.float32) for r in answers.sort_by("shard").to_pylist()])
+                 for c in ("own", "back"))
+
+    def values_of(model: str, kind: int, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
+        """Values of sequences or weights of contexts, and ``other`` where the model has none."""
+        value = (back if kind // 10 % 2 else own)[np.searchsorted(places, _places(model, kind, wanted, shift))].astype(float)
+        return np.where(value > 0, value, other)
+
+    def log_p(model: str, grams: np.ndarray) -> np.ndarray:
         p = np.full(len(grams), 1 / (1 << 16))
         for kind, wanted in _lookups(grams):
-            own, value = known.get((lang, kind), (keys[:0], values[:0]))
-            if len(own):
-                at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
-                p = np.where(own[at] == wanted, value[at] * (p if kind > 10 else 1), p)
+            p = p * values_of(model, kind, wanted, 1) if kind > 10 else values_of(model, kind, wanted, p)
         return np.log(p)
 
-    def values_of(lang: str, kind: int, wanted: np.ndarray, other: float) -> np.ndarray:
-        own, value = known.get((lang, kind), (keys[:0], values[:0]))
-        if not len(own):
-            return np.full(len(wanted), other)
-        at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
-        return np.where(own[at] == wanted, value[at], other)
-
-    def with_words(lang: str, own: list[str | None], spelt: np.ndarray) -> np.ndarray:
+    def with_words(model: str, texts: list[str | None], spelt: np.ndarray) -> np.ndarray:
         """Log probability per unit, that of a whole word at its first one; ``spelt`` has those of the characters."""
-        grams, contexts, first, last = word_sequences(own)
+        grams, contexts, first, last = word_sequences(texts)
         total = np.append(0, np.cumsum(spelt))
         p = total[last + 1] - total[first]
         with np.errstate(divide="ignore"):
             for order, (gram, context) in enumerate(zip(grams, contexts), 1):
-                p = np.logaddexp(np.log(values_of(lang, 20 + order, gram, 0)), np.log(values_of(lang, 30 + order, context, 1)) + p)
+                p = np.logaddexp(np.log(values_of(model, WORDS + order, gram, 0)),
+                                 np.log(values_of(model, WORDS + 10 + order, context, 1)) + p)
         inside = np.zeros(len(spelt) + 1, np.int64)
         inside[first] += 1
         inside[last + 1] -= 1
@@ -298,18 +398,13 @@ def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
 
     parts = []
     for batch in slices(_open(docs["rows"])):
-        langs_here = np.array(batch.column("lang").to_pylist(), object)
-        texts = np.array(batch.column("text").to_pylist(), object)
-        mean = np.zeros(len(texts))
-        for lang in set(langs_here):
-            rows = np.flatnonzero(langs_here == lang)
-            grams, place, ends = sequences(list(texts[rows]))
-            total = np.cumsum(with_words(lang, list(texts[rows]), log_p(lang, grams)[place]))[ends - 1]
+        mean = np.zeros(batch.num_rows)
+        for model, rows, texts in _by_model(batch, block):
+            grams, place, ends = sequences(texts)
+            total = np.cumsum(with_words(model, texts, log_p(model, grams)[place]))[ends - 1]
             mean[rows] = np.diff(total, prepend=0) / np.diff(ends, prepend=0)
-        parts.append(pa.table([batch.column("doc_id"), batch.column("lang"), pa.array(np.exp(-mean))],
-                              ["doc_id", "lang", "perplexity"]))
-    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("perplexity", pa.float64())])
-    return pa.concat_tables(parts) if parts else schema.empty_table()
+        parts.append(pa.table([batch.column("doc_id"), batch.column("lang"), pa.array(np.exp(-mean))], schema=schema))
+    return pa.concat_tables(parts)
 
 
 def _marked(rows: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -323,48 +418,40 @@ def _marked(rows: DataFrame, trusted: DataFrame) -> DataFrame:
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity`` for every row of ``docs`` (doc_id, text, lang).
 
-    The model learns from the documents whose ids are in ``trusted`` (doc_id).
-    A null language is one of its own, ``und``, and a null text is empty; a
-    language without a trusted text finds every character equally unlikely.
+    Documents fall into two halves by their ids.  Each half has a model of its
+    documents whose ids are in ``trusted`` (doc_id), which scores the other
+    half, so no text meets a model that has learnt it.  A null language is one
+    of its own, ``und``, and a null text is empty; a model without a trusted
+    text in a language finds every character of it equally unlikely.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    learnt = _marked(rows, trusted)
+    learnt = _marked(rows, trusted).withColumn("lang", F.concat("lang", F.when(_half(0), "/0").otherwise("/1")))
     counts = learnt.mapInArrow(_count, "lang string, gram long, n long")
     characters = train_model(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     words = train_words(learnt.mapInArrow(
         _count_words, "lang string, gram long, context long, two long, middle long, one long, n long"))
-    model = write_table(characters.withColumn("asked", F.col("kind")).unionByName(words.withColumn("asked", F.lit(WORDS))),
-                        "language_model")
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1)).cast("int")
-    bundled = rows.withColumn("block", block).mapInArrow(_bundle, "block int, rows binary")
-    dealt = bundled.repartition("block").sortWithinPartitions("block")
-    asked = dealt.mapInArrow(_ask, "block int, lang string, asked int, gram long")
-    answers = likely_partners(asked, model, "gram").join(model, ["lang", "asked", "gram"]).drop("asked")
+    model = write_table(characters.unionByName(words), "language_model")
+    shards = max(model.count() // SHARD_KEYS + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shift = max(0, 64 - PLACE_BITS - shards.bit_length())
+    # an even number of blocks, so that all documents of a block are in the same half
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(2 * (size // (2 * BLOCK_BYTES) + 1))).cast("int")
+    dealt = rows.withColumn("block", block).mapInArrow(_bundle, "block int, rows binary").repartition("block")
+    asked = dealt.sortWithinPartitions("block").mapInArrow(lambda batches: _ask(batches, shards, shift), MESSAGE)
+    known = model.mapInArrow(lambda batches: _model_messages(batches, shards, shift), MESSAGE)
+    answers = known.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "block").mapInArrow(_answer, MESSAGE)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score, "doc_id long, lang string, perplexity double")
+        lambda own, found: _score(own, found, shift), "doc_id long, lang string, perplexity double")
 
 
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
     """:func:`perplexities` with ``threshold``, a quantile of trusted texts per language, and ``kept``.
 
-    A tenth of the trusted texts is held out of the model and sets the
-    threshold, as texts that the model knows by heart would set it too low.
-    A language with few trusted texts uses all of them for both.  Documents in
-    a language without trusted texts have no threshold and are kept.
+    Documents in a language without trusted texts have no threshold and are kept.
     """
-    own = _marked(docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang")), trusted)
-    many = own.groupBy("lang").count().where(F.col("count") >= FEW)
-    held_out = write_table(own.where(F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
-                           .join(many, "lang", "left_semi").select("doc_id").distinct(), "held_out_ids")
-    scored = write_table(perplexities(docs, trusted.join(held_out, "doc_id", "left_anti")), "perplexities")
-
-    def limit(ids: DataFrame, name: str) -> DataFrame:
-        return _marked(scored, ids).groupBy("lang").agg(
-            F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias(name))
-
-    limits = limit(trusted, "of_all").join(limit(held_out, "of_held_out"), "lang", "left").select(
-        "lang", F.coalesce("of_held_out", "of_all").alias("threshold"))
+    scored = write_table(perplexities(docs, trusted), "perplexities")
+    limits = _marked(scored, trusted).groupBy("lang").agg(
+        F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -333,6 +335,62 @@ def test_perplexity_sees_senseless_order_and_repetition(spark):
     assert sum(r.kept for r in found if 300 <= r.doc_id < 350) >= 45
 
 
+def plain_kneser_ney(trusted: list[str], text: str) -> float:
+    """Perplexity per character by dictionaries, for texts of words between single spaces."""
+    def discounts(counts):
+        s = [0] + [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
+        y = s[1] / (s[1] + 2 * s[2]) if s[1] + 2 * s[2] else None
+        d = [k - (k + 1) * y * s[k + 1] / s[k] if s[k] and y is not None else 0 for k in (1, 2, 3)]
+        return [x if 0 < x < k else k / 2 for k, x in enumerate(d, 1)]
+
+    def levels(texts, order, lead):
+        counts = [Counter(g for t in texts for g in lead(t))]
+        while len(counts) < order:
+            counts.append(Counter(g[1:] for g in counts[-1]))
+        return [(c, discounts(c)) for c in reversed(counts)]
+
+    def characters(t):
+        t = "\x02" * 3 + t + "\x03"
+        return [tuple(t[k:k + 4]) for k in range(len(t) - 3)]
+
+    def of_words(t):
+        t = [None, None, *[w + " " for w in t.split(" ")[:-1]], t.split(" ")[-1] + "\x03"]
+        return [tuple(t[k:k + 3]) for k in range(len(t) - 2)]
+
+    def probability(model, gram, p):
+        for order, (counts, less) in enumerate(model, 1):
+            own, context = gram[len(gram) - order:], gram[len(gram) - order:-1]
+            after = [n for g, n in counts.items() if g[:-1] == context]
+            if after:
+                back = sum(less[min(n, 3) - 1] for n in after) / sum(after)
+                n = counts.get(own, 0)
+                p = (n - less[min(n, 3) - 1] if n else 0) / sum(after) + back * p
+        return p
+
+    spelling, speech = levels(trusted, 4, characters), levels(trusted, 3, of_words)
+    spelt, total = [probability(spelling, g, 1 / 65536) for g in characters(text)], 0.0
+    for gram in of_words(text):
+        own, spelt = spelt[:len(gram[-1])], spelt[len(gram[-1]):]
+        total += math.log(probability(speech, gram, math.prod(own)))
+    return math.exp(-total / (len(text) + 1))
+
+
+def test_perplexity_equals_plain_model(spark):
+    rows = [(k, " ".join(words(k % 9, 30, "abcd")[k % 5:] + words(k, 6, "abc")), "en") for k in range(24)]
+    docs = documents(spark, rows)
+    half = {r.doc_id: r.half for r in docs.select("doc_id", F.expr("pmod(xxhash64(doc_id), 2)").alias("half")).collect()}
+    found = {r.doc_id: r.perplexity for r in kneser_ney.perplexities(docs, documents(spark, rows[:16])).collect()}
+    for k, text, _ in rows:
+        assert found[k] == pytest.approx(plain_kneser_ney([t for i, t, _ in rows[:16] if half[i] != half[k]], text), rel=1e-4)
+
+
+def test_few_trusted_texts_keep_similar_ones(spark):
+    rng, vocabulary = random.Random(8), words(12, 60)
+    rows = [(k, " ".join(rng.choices(vocabulary, k=150)), "en") for k in range(60)] + [(90, "#%&$ " * 60, "en")]
+    found = {r.doc_id: r.kept for r in kneser_ney.judge_by_perplexity(documents(spark, rows), documents(spark, rows[:5])).collect()}
+    assert sum(found[k] for k in range(5, 60)) >= 40 and not found[90]
+
+
 def test_probabilities_sum_to_one(spark):
     counts = spark.createDataFrame([("en", int.from_bytes("".join(g).encode("utf-16-be")), n) for g, n in (
         ("abca", 3), ("abcb", 1), ("bcab", 2), ("cabc", 4), ("abcc", 1))], "lang string, gram long, n long")
