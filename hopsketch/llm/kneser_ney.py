@@ -64,7 +64,7 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     sizes = np.array([len(x.encode("utf-16-le")) // 2 if not x.isascii() else len(x) for x in parts])
     heads = np.cumsum(sizes)[:-1]
     for k in range(ORDER - 1):  # sequences that end in the start marks of the next text
-        last[heads - k] = False
+        last[heads - 1 - k] = False
     fours = (p[:-2].astype(np.int64) * len(pairs) + p[2:])[last]
     found, place = _dense(fours, len(pairs) ** 2)
     pair = (symbols[pairs // len(symbols)].astype(np.uint64) << np.uint64(16)
