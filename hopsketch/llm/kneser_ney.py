@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -447,11 +448,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
     """:func:`perplexities` with ``threshold``, a quantile of trusted texts per language, and ``kept``.
 
+    A few texts hardly show their quantile.  So the threshold is at least what
+    a normal distribution of their log perplexities foretells for one more text.
     Documents in a language without trusted texts have no threshold and are kept.
     """
     scored = write_table(perplexities(docs, trusted), "perplexities")
-    limits = _marked(scored, trusted).groupBy("lang").agg(
-        F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold"))
+    log, far = F.log("perplexity"), F.lit(NormalDist().inv_cdf(quantile))
+    foretold = F.exp(F.mean(log) + far * F.stddev(log) * F.sqrt(1 + 1 / F.count(log)))
+    limits = _marked(scored, trusted).groupBy("lang").agg(F.greatest(
+        F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)), foretold).alias("threshold"))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
