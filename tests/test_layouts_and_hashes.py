@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hopsketch.functions.hashing import lcg1024_numerator, md5_unit
+from hopsketch.functions.hashing import HASH_KINDS, SlotHash, lcg1024_numerator, md5_unit, score, unit_hash
+from hopsketch.operators import sketch
 from hopsketch.operators.embed import EmbeddingSettings, node_embedding
 from hopsketch.plans import graph_jobs, matrix_jobs
 from tests.compare import rows_of_spark
@@ -66,3 +69,37 @@ def test_base_sketches_stand_beside_their_neighbours(spark):
     lists = dict(rows_of_spark(graph_jobs.neighbor_lists(spark, folder)))
     joined = graph_jobs.sketch_neighbor_join(spark, folder).select("node", "sketch", "neighbors")
     assert set(rows_of_spark(joined)) == {(n, s, lists[n]) for n, s in sketches.items()}
+
+
+@pytest.mark.parametrize("kind", HASH_KINDS)
+def test_many_elements_are_hashed_as_single_ones(spark, kind):
+    elements = [0, 5, 1029, 20283, -3, 123456789012, 2**63 - 1, -2**63]
+    table = spark.createDataFrame([(e,) for e in elements], "element long")
+    one_by_one = table.select(*[score(unit_hash(kind, "element", j, 7), F.lit(1.0)) for j in range(12)]).collect()
+    at_once = np.array(list(SlotHash(kind, 7).energies(np.array(elements), 12))).T
+    np.testing.assert_allclose(at_once, np.array(one_by_one), rtol=1e-13)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_a_sketch_is_the_same_wherever_its_cells_are_parted(monkeypatch, size):
+    keys = pa.array([{"graph": g, "node": n} for g, n in [(1, 1)] * 5 + [(1, 2)] * 2 + [(2, 2)] * 4 + [(2, None)] * 3])
+    elements, weights = np.arange(14) * 7 % 11, 1.0 + np.arange(14) % 3
+    cells = pa.record_batch([keys, pa.array(elements), pa.array(weights)], ["_key", "element", "weight"])
+    monkeypatch.setattr(sketch, "STRETCH", size)
+    parts = sketch._sketches((cells.slice(k, size) for k in range(0, 14, size)), dim=6, slot_hash=SlotHash("lcg1024"))
+    found = [row for part in parts for row in part.to_pylist()]
+    energies = list(SlotHash("lcg1024").energies(elements, 6))
+    expected = []
+    for first, end in ((0, 5), (5, 7), (7, 11), (11, 14)):
+        lowest = [min((e[k] / weights[k], elements[k]) for k in range(first, end))[1] for e in energies]
+        expected.append({"_key": keys[first].as_py(), "sketch": lowest})
+    assert found == expected
+
+
+def test_cells_are_shuffled_as_they_are(spark, tmp_path):
+    """Not as one row of minima each, many times the size of a cell."""
+    adjacency = spark.range(1000).selectExpr("id % 10 node", "id element", "1D weight")
+    adjacency.write.parquet(f"{tmp_path}/cells")
+    plan = node_embedding(spark.read.parquet(f"{tmp_path}/cells"), EmbeddingSettings(order=2))._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert text.count("Exchange hashpartitioning(") == 1 and "min(" not in text
