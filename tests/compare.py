@@ -54,3 +54,19 @@ def assert_same(df, folder, sql, places=6):
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; only in result: {only_got}; only expected: {only_want}"
         )
+
+
+def steps(df):
+    """Name and number of rows given of every step of the plan that ``df`` has just run by."""
+    todo, found = [df._jdf.queryExecution().executedPlan()], []
+    while todo:
+        step = todo.pop()
+        name, rows = step.nodeName(), step.metrics().get("numOutputRows")
+        found.append((name, rows.get().value() if rows.isDefined() else 0))
+        if name.startswith("AdaptiveSparkPlan"):
+            todo.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(step.plan())
+        else:
+            todo += [step.children().apply(k) for k in range(step.children().size())]
+    return found

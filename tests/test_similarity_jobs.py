@@ -6,7 +6,7 @@ import pytest
 
 from hopsketch.operators import similarity
 from hopsketch.plans import similarity_jobs as sj
-from tests.compare import assert_same, rows_of_spark, rows_of_sql
+from tests.compare import assert_same, rows_of_spark, rows_of_sql, steps
 from tests.conftest import data_dir
 
 CASES = [
@@ -55,3 +55,12 @@ def test_weighted_jaccard_small_rows(spark):
     assert got[2] == (1.0, 2)
     assert got[3] == (0.0, 0)
     assert got[4] == (None, None)
+
+
+def test_weighted_jaccard_walks_a_hub_once_per_partner(spark):
+    cells = spark.createDataFrame([(1, e, 1.0) for e in range(500)] + [(2, e, 1.0) for e in range(100, 500)],
+                                  "node long, element long, weight double")
+    pairs = spark.createDataFrame([(k, 1, 1 + k % 2) for k in range(400)], "pair_id long, node_a long, node_b long")
+    found = similarity.weighted_jaccard(pairs, cells)
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == {k: (0.8, 400) if k % 2 else (1.0, 500) for k in range(400)}
+    assert max(rows for _, rows in steps(found)) <= 900
