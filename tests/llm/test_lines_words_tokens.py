@@ -14,7 +14,7 @@ import tokenizers
 from hopsketch.llm import alignment, line_dedup, queries, spelling
 from hopsketch.llm.tokens import tokenizer_file
 from hopsketch.sources.sinks import write_table
-from tests.compare import rows_of_spark
+from tests.compare import rows_of_spark, steps
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, line string, document long, switches string"
@@ -73,6 +73,12 @@ def test_common_lines_need_no_python(spark):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_line_bitmaps_are_never_broadcast(spark):
+    found = line_dedup.drop_common_lines(stored(spark, [(k, "same line") for k in range(20)]))
+    assert {r.n_dropped for r in found.collect()} == {1}
+    assert "SortMergeJoin" in {name for name, _ in steps(found)}
+
+
 def variants(counts):
     """word -> (form, root, n, n_near, form_n), with near words found through their deletions."""
     near, cut = defaultdict(set), defaultdict(set)
