@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hopsketch.functions.hashing import HASH_KINDS, SlotHash, lcg1024_numerator, md5_unit, score, unit_hash
-from hopsketch.operators import sketch
+from hopsketch.operators import propagate, sketch
 from hopsketch.operators.embed import EmbeddingSettings, node_embedding
 from hopsketch.plans import graph_jobs, matrix_jobs
 from tests.compare import rows_of_spark
@@ -103,3 +103,17 @@ def test_cells_are_shuffled_as_they_are(spark, tmp_path):
     plan = node_embedding(spark.read.parquet(f"{tmp_path}/cells"), EmbeddingSettings(order=2))._jdf.queryExecution().executedPlan()
     text = plan.toString()
     assert text.count("Exchange hashpartitioning(") == 1 and "min(" not in text
+
+
+def test_messages_of_a_large_graph_get_more_partitions(spark, monkeypatch):
+    edges = spark.range(100).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    cells = edges.select(F.col("src").alias("node"), F.col("dst").alias("element"), F.lit(1.0).alias("weight"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    settings = EmbeddingSettings(order=3, dim=16)
+    few = rows_of_spark(node_embedding(cells, settings))
+    assert propagate.message_partitions(edges, 16, "fractional") == usual
+    monkeypatch.setattr(propagate, "UNFOLDED_CELLS", 100)
+    assert propagate.message_partitions(edges, 16, "fractional") == 17 > usual
+    base = node_embedding(cells, settings.at_order(2))
+    assert propagate.k_order_adjacency(cells, base, edges, 16, 0.2, "fractional").rdd.getNumPartitions() == 17
+    assert rows_of_spark(node_embedding(cells, settings)) == few
